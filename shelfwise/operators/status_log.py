@@ -128,20 +128,32 @@ def status_durations(log: DataFrame) -> DataFrame:
                           .alias("hours_to_end")))
 
 
-def status_transitions(log: DataFrame) -> DataFrame:
+def status_transitions(log: DataFrame, bucket: str = "minute") -> DataFrame:
     """Counts of consecutive status changes per (from_status, to_status).
 
     Rows are de-duplicated and ordered per order by ``(created_at, status)``;
     each neighbouring pair with different statuses is a transition.
+
+    An order with a huge share of the log must not land in one window task,
+    so neighbours are found inside ``(order_id, time bucket)`` windows, and
+    the pairs that cross buckets come from a second window over the small
+    per-bucket table of first and last rows (at most one row per order and
+    bucket).  Buckets follow time, so the concatenation keeps the order.
     """
     rows = (log.where(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
-               .select("order_id", "status", "created_at").distinct())
-    w = Window.partitionBy("order_id").orderBy("created_at", "status")
-    pairs = (rows.select("order_id",
-                         F.lag("status").over(w).alias("from_status"),
-                         F.col("status").alias("to_status"))
-                 .where(F.col("from_status").isNotNull()
-                        & ~F.col("from_status").eqNullSafe(F.col("to_status"))))
+               .select("order_id", "status", "created_at").distinct()
+               .withColumn("_b", F.date_trunc(bucket, "created_at")))
+    inside = Window.partitionBy("order_id", "_b").orderBy("created_at", "status")
+    inner = rows.select("order_id", F.lag("status").over(inside).alias("from_status"),
+                        F.col("status").alias("to_status"))
+    ends = rows.groupBy("order_id", "_b").agg(
+        F.min(F.struct("created_at", "status")).alias("_first"),
+        F.max(F.struct("created_at", "status")).alias("_last"))
+    across = Window.partitionBy("order_id").orderBy("_b")
+    boundary = ends.select("order_id", F.lag("_last.status").over(across).alias("from_status"),
+                           F.col("_first.status").alias("to_status"))
+    pairs = inner.unionByName(boundary).where(
+        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("order_id").alias("orders"))

@@ -131,7 +131,6 @@ def upsert(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
 def append(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Plain insert for keyless tables: the new rows are added as a new file set."""
     new = conform(rows, spec)
-    path, fs = store._fs(f"{store.root}/{spec.name}")
     target = f"{store.root}/{spec.name}"
     new.write.mode("append").parquet(target)
     return store.spark.read.parquet(target)

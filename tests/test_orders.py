@@ -59,3 +59,14 @@ def test_durations_prefer_closed_on_tie(spark):
     assert set(rows) == {1, 2}
     assert rows[1]["end_status"] == "CANCELLED" and rows[1]["hours_to_end"] == 0.0
     assert rows[2]["ended_at"] is None and rows[2]["hours_to_end"] is None
+
+
+def test_transitions_cross_bucket_boundaries(spark):
+    t = [dt.datetime(2025, 8, 1, 10, 0, s) for s in (1, 2, 3)]
+    later = dt.datetime(2025, 8, 1, 10, 5)
+    log = _log(spark, [(1, "NEW", t[0]), (1, "IN_TECHNICAL_SUPPLY", t[1]), (1, "NEW", t[2]),
+                       (1, "CLOSED", later), (1, "CLOSED", later), (2, "NEW", t[0]),
+                       (2, "CLOSED", later), (2, "CLOSED", t[0])])
+    got = {(r[0], r[1]): (r[2], r[3]) for r in sl.status_transitions(log).collect()}
+    assert got == {("NEW", "IN_TECHNICAL_SUPPLY"): (1, 1), ("IN_TECHNICAL_SUPPLY", "NEW"): (1, 1),
+                   ("NEW", "CLOSED"): (2, 2), ("CLOSED", "NEW"): (1, 1)}
