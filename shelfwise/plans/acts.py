@@ -212,7 +212,7 @@ def unknown_act_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .select("account", "document_number", "order_number", "sticker"))
 
 
-# Reference SQL (DuckDB) for the act jobs.
+# Expected results of the act jobs as DuckDB SQL.
 
 def _strip(x: str) -> str:
     return f"regexp_replace({x}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')"

@@ -72,7 +72,7 @@ def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.status_transitions(_log(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) stating the same results in the classic self-join form.
+# Expected results as DuckDB SQL, in the classic self-join form.
 
 LATEST_STATUS_SQL = """
 SELECT l.order_id, l.status, l.created_at

@@ -93,7 +93,7 @@ def patch_report_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.patch_by_position(grid, headers, indexed)
 
 
-# Reference SQL (DuckDB) for the stock jobs.
+# Expected results of the stock jobs as DuckDB SQL.
 
 SCAN_RESERVES_SQL = """
 SELECT product_id, e.reserve_type, e.current_reserve FROM (

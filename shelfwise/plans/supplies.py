@@ -110,7 +110,7 @@ def reshipment_rate_by_supply(spark: SparkSession, tables_dir: str) -> DataFrame
                                read_table(spark, tables_dir, "reshipments"))
 
 
-# Reference SQL (DuckDB) for the supply jobs.
+# Expected results of the supply jobs as DuckDB SQL.
 
 def _wall(col: str) -> str:
     return f"CAST(regexp_replace({col}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '') AS TIMESTAMP)"

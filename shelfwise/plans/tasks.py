@@ -170,7 +170,7 @@ def approx_distinct_orders_by_vendor(spark: SparkSession, tables_dir: str) -> Da
     return ops.approx_distinct_tasks(_tasks(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the task jobs.
+# Expected results of the task jobs as DuckDB SQL.
 
 TASKS_WITH_STATUS_SQL = """
 SELECT t.account, t.batch, t.page, t.pos, t.id, s.supplier_status, s.wb_status

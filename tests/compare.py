@@ -1,4 +1,4 @@
-"""Bag comparison of Spark results with DuckDB reference SQL over the same tables."""
+"""Bag comparison of Spark results with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

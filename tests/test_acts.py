@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_expected_sql(spark, sf_small, job, sql):
     assert_same_bag(job(spark, sf_small), sf_small, sql)
 
 
