@@ -27,6 +27,7 @@ from shelfwise.schemas import ddl_schema
 BUNDLE_SCHEMA = "data struct<document:string>, account string, category string, landed_on date"
 MAX_MEMBER_BYTES = 256 * 1024 * 1024
 SHEET_SUFFIX = ".xlsx"
+OUTPUT_BATCH_ROWS = 10_000
 
 MEMBER_SCHEMA = ("account string, category string, landed_on date, document string, "
                  "member string, content binary, error string")
@@ -217,6 +218,9 @@ def extract_workbook_rows(members: DataFrame) -> DataFrame:
                     continue
                 for row_no, cells in parsed:
                     emit(i, row_no, cells, None)
+                    if len(out["row_no"]) >= OUTPUT_BATCH_ROWS:
+                        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                        out = {name: [] for name in arrow_schema.names}
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return members.select("account", "category", "landed_on", "document", "member", "content",
