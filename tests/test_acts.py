@@ -36,3 +36,21 @@ def test_matches_expected_sql(spark, sf_small, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_bag(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_act_check_refresh_matches_brute_force(spark, sf_small):
+    from collections import defaultdict
+
+    check = {(r["account"], r["document"], r["document_number"], r["date"]): r
+             for r in plan.refresh_acceptance_view(spark, sf_small).collect()}
+    lines = plan.fbs_acceptance_lines(spark, sf_small).collect()
+    groups = defaultdict(list)
+    for r in lines:
+        groups[(r["account"], r["document"], r["document_number"], r["date"])].append(r)
+    assert set(check) == set(groups)
+    for key, rows in groups.items():
+        got = check[key]
+        assert got["lines"] == len(rows)
+        assert got["orders"] == len({r["order_number"] for r in rows if r["order_number"] is not None})
+        assert got["stickers"] == len({r["sticker"] for r in rows if r["sticker"] is not None})
+        assert got["units"] == sum(r["quantity"] for r in rows)
