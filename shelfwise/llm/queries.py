@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, line_dedup, mixing, quality, sharding
+from shelfwise.llm import chat, decontaminate, line_dedup, mixing, quality, sharding, simhash
 from shelfwise.llm.common import saved
 
 
@@ -53,3 +53,16 @@ def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix(docs, {n: n for n in ("domain", "lang", "source")}, "n_words",
                        total_share=0.8, weights={"domain": {"prose": 9, "table": 1}}, max_epochs=2)
     return mixed.select("doc.doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, max_bits=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
+                        "component_id")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, and with how many edits."""
+    return decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"),
+                                         _table(spark, tables_dir, "benchmark"))
