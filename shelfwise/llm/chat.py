@@ -50,29 +50,28 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     reach = saved(messages.select("tree", "message", F.col("parent").alias("above"),
                                   F.coalesce("score", F.lit(0.0)).alias("total")), "reply-paths")
-    steps, open_before = [reach], None
-    while True:
-        still_open = steps[-1].where(F.col("above").isNotNull()).count()
-        if still_open in (0, open_before):
-            break
-        open_before = still_open
-        low, high = steps[-1].alias("low"), steps[-1].alias("high")
+    rooted, climbing = reach.where("above IS NULL"), reach.where("above IS NOT NULL")
+    jumps, left, before = [], climbing.count(), None
+    while left not in (0, before):
+        jumps.append(climbing.select("tree", "message", "above"))
+        low, high = climbing.alias("low"), rooted.unionByName(climbing).alias("high")
         joined = low.join(high, (F.col("low.tree") == F.col("high.tree"))
                           & (F.col("low.above") == F.col("high.message")), "left")
-        steps.append(saved(joined.select(
+        reach = saved(joined.select(
             "low.tree", "low.message", "high.above",
             (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total")),
-            "reply-paths"))
+            "reply-paths")
+        rooted = rooted.unionByName(reach.where("above IS NULL"))
+        climbing = reach.where("above IS NOT NULL")
+        before, left = left, climbing.count()
     answered = messages.select("tree", F.col("parent").alias("message")).dropna()
     rank = Window.partitionBy("tree").orderBy(F.desc("total"), "message")
-    path = (steps[-1].where(F.col("above").isNull())
-            .join(answered, ["tree", "message"], "left_anti")
+    path = (rooted.join(answered, ["tree", "message"], "left_anti")
             .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_tree)
             .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("back")))
-    for k in range(len(steps) - 1, -1, -1):
-        jumps = steps[k].select("tree", "message", "above").where(F.col("above").isNotNull())
+    for k in range(len(jumps) - 1, -1, -1):
         path = saved(path.unionByName(
-            path.join(jumps, ["tree", "message"])
+            path.join(jumps[k], ["tree", "message"])
             .select("tree", "leaf", F.col("above").alias("message"),
                     (F.col("back") + 2**k).alias("back"))), "reply-branches")
     return path

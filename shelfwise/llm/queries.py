@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, decontaminate, line_dedup, mixing, quality, sharding, simhash
+from shelfwise.llm import (
+    chat,
+    decontaminate,
+    line_dedup,
+    mixing,
+    ngram,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+)
 from shelfwise.llm.common import saved
 
 
@@ -66,3 +76,14 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items each document holds, and with how many edits."""
     return decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"),
                                          _table(spark, tables_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model of nine tenths of them."""
+    return ngram.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and the digest of the rest."""
+    kept = substrings.drop_repeated_strings(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
