@@ -25,7 +25,7 @@ LENGTH, GRAM = 100, 16
 #: Grams of a window; a longer run of windows with one smallest hash repeats that gram.
 GRAMS = LENGTH - GRAM + 1
 #: Bytes of text scanned at once, bytes of the corpus to a cell, and bytes to a shard.
-BLOCK_BYTES, CELL_BYTES, SHARD_BYTES = 16_000_000, 24_000_000, 4_000_000
+BLOCK_BYTES, CELL_BYTES, SHARD_BYTES = 16_000_000, 6_000_000, 4_000_000
 
 
 def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,16 +141,21 @@ def _ship_segments(folder: str, files: dict[int, str], cells: int):
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the text's rotations by ``LENGTH`` bytes or more, and the byte before each."""
     n = len(text)
-    rank, depth = text.astype(np.int64), 1
-    while True:
-        both = rank * (int(rank.max()) + 1) + np.roll(rank, -depth)
-        order = np.argsort(both, kind="stable")
-        depth *= 2
-        new = np.concatenate([[False], both[order][1:] != both[order][:-1]])
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if depth > LENGTH or rank[order[-1]] == n - 1:
-            return order, text[order - 1]
+    turned = np.resize(text, n + 8)
+    start = np.ndarray(n, ">u8", turned, strides=(1,)).astype(np.uint64)
+    order, depth = np.argsort(start), 8
+    rank = _ranks(start, order)
+    while depth <= LENGTH and rank[order[-1]] < n - 1:
+        start = rank * np.uint64(n) + np.roll(rank, -depth)
+        order, depth = np.argsort(start), 2 * depth
+        rank = _ranks(start, order)
+    return order, text[order - 1]
+
+
+def _ranks(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    ranked, rank = values[order], np.empty(len(order), np.uint64)
+    rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
+    return rank
 
 
 def merge(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,19 +166,50 @@ def merge(transforms: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     one byte more.
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    whole, common = np.concatenate(transforms), np.full(len(shard), LENGTH)
+    whole, common = np.concatenate(transforms), np.zeros(len(shard), dtype=np.int8)
     block = np.zeros(len(shard), dtype=np.int32)
-    for depth in range(LENGTH):
-        before = np.empty_like(whole)
-        before[np.argsort(shard, kind="stable")] = whole
+    for _ in range(LENGTH):
+        before = whole
+        if len(transforms) > 1:
+            before = np.empty_like(whole)
+            before[np.argsort(shard, kind="stable")] = whole
         order = np.argsort(before, kind="stable")
         shard, before, block = shard[order], before[order], block[order]
         new = np.concatenate([[True], (before[1:] != before[:-1]) | (block[1:] != block[:-1])])
-        common[new & (common == LENGTH)] = depth
+        common += ~new
         block = np.cumsum(new, dtype=np.int32)
     return shard, common
 
 
+def stretches(texts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and length of the parts that may hold a string found twice.
+
+    All 32-byte grams of such a string occur twice in texts of one key, so a part is
+    a row of enough grams that do.
+    """
+    data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = np.zeros(max(0, len(data) - 31), np.uint64)
+    for k in (0, 8, 16, 24):
+        hashes ^= eight[k:k + len(hashes)]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    hashes ^= np.repeat(keys, [len(t) + 1 for t in texts])[:len(hashes)]
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    same = ranked[1:] == ranked[:-1]
+    twice = np.zeros(len(data) + 1, dtype=np.int8)
+    twice[order] = np.append(same, False) | np.insert(same, 0, False)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    for k in range(32):  # grams that reach over the end of their text
+        twice[np.maximum(0, ends - 1 - k)] = 0
+    edges = np.flatnonzero(np.diff(twice, prepend=np.int8(0)))
+    first, length = edges[::2], edges[1::2] - edges[::2] + 31
+    first, length = first[length >= LENGTH], length[length >= LENGTH]
+    text = np.searchsorted(ends, first, "right")
+    return text, first - (ends - [len(t) + 1 for t in texts])[text], length
+
+
 def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group, text and offset of every string of ``LENGTH`` bytes found twice or more."""
     shards, sizes = [[]], 0
@@ -202,6 +238,16 @@ def repeated_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return group[many], text[many], at[many]
 
 
+def _firsts(which: np.ndarray, docs: np.ndarray, starts: np.ndarray, length: np.ndarray) -> tuple:
+    """Of equal strings, numbered ``which``: where each comes first, and the spans of the others."""
+    order = np.lexsort((starts, docs, which))
+    docs, starts, which = docs[order], starts[order], which[order]
+    first = np.flatnonzero(np.diff(which, prepend=-1))
+    leader = first[np.cumsum(np.diff(which, prepend=-1) > 0) - 1]
+    later = (docs != docs[leader]) | (starts != starts[leader])
+    return docs[first], starts[first], (docs[later], starts[later], (starts + length[which])[later])
+
+
 def _find_removed(table: pa.Table) -> pa.Table:
     """The windows of a cell that occurred before, as (start, end) pairs of each document."""
     known: dict[bytes, int] = {}
@@ -215,24 +261,25 @@ def _find_removed(table: pa.Table) -> pa.Table:
                 keys.append(key)
         which.append(np.array(ids)[np.frombuffer(own.as_py(), "<i4")])
     docs, starts, which = joined(table["docs"], "<i8"), joined(table["starts"], "<i8"), np.concatenate(which)
-    texts, key = list(known), np.array(keys, np.uint64)
-    length = np.array([len(t) for t in texts])
-    order = np.lexsort((starts, docs, which))
-    docs, starts, which = docs[order], starts[order], which[order]
-    first = np.flatnonzero(np.concatenate([[True], which[1:] != which[:-1]]))
-    first_doc, first_start = docs[first], starts[first]
-    later = (docs != first_doc[which]) | (starts != first_start[which])
-    gone = [(docs[later], starts[later], (starts + length[which])[later])]
-    _, same, sharing = np.unique(key, return_inverse=True, return_counts=True)
-    open_texts = np.flatnonzero((sharing[same] > 1) | (length >= GRAMS + LENGTH))
-    if len(open_texts):
-        group, text, at = repeated_strings([texts[i] for i in open_texts])
-        text = open_texts[text]
-        doc, start = first_doc[text], first_start[text] + at
-        order = np.lexsort((start, doc, group))
-        group, doc, start = group[order], doc[order], start[order]
-        again = np.concatenate([[False], group[1:] == group[:-1]])[:len(group)]
-        gone.append((doc[again], start[again], start[again] + LENGTH))
+    texts, length = list(known), np.array([len(t) for t in known])
+    docs, starts, again = _firsts(which, docs, starts, length)
+    gone = [again]
+    own = np.array(keys, np.uint64)
+    _, same, sharing = np.unique(own, return_inverse=True, return_counts=True)
+    alone = (sharing[same] == 1) & (length < GRAMS + LENGTH)
+    texts, docs, starts = [t for t, x in zip(texts, alone) if not x], docs[~alone], starts[~alone]
+    if texts:
+        text, offset, size = stretches(texts, own[~alone])
+        parts: dict[bytes, int] = {}
+        which = np.array([parts.setdefault(texts[t][a:a + n], len(parts)) for t, a, n in zip(
+            text.tolist(), offset.tolist(), size.tolist())], np.int64)
+        docs, starts, again = _firsts(which, docs[text], starts[text] + offset,
+                                      np.array([len(t) for t in parts], np.int64))
+        gone.append(again)
+        if parts:
+            group, text, at = repeated_strings(list(parts))
+            *_, again = _firsts(group, docs[text], starts[text] + at, np.full(group.max(initial=0) + 1, LENGTH))
+            gone.append(again)
     doc, start, end = (np.concatenate(x) for x in zip(*gone))
     order = np.lexsort((start, doc))
     doc, spans = doc[order], np.stack([start[order], end[order]], axis=1)
