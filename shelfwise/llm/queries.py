@@ -11,6 +11,7 @@ from shelfwise.llm import (
     line_dedup,
     mixing,
     ngram,
+    personal,
     quality,
     sharding,
     simhash,
@@ -87,3 +88,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of each document repeat earlier text, and the digest of the rest."""
     kept = substrings.drop_repeated_strings(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    found = personal.personal_data(_table(spark, tables_dir, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal.KINDS),
+                        F.sha2(text(F.col("base")), 256).alias("base_sha256"),
+                        text(F.concat("base", "learned")).alias("spans"))
