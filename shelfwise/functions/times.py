@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import strip_space
 
 BUSINESS_ZONE = "Europe/Moscow"
+#: A text without a date, such as a bare time, is not a timestamp.
+DATE_FIRST = r"^\s*[0-9]{4}-[0-9]{1,2}"
 NO_DATE = "Нет даты"  # "No date": the marker used when an act carries no date cell
 
 
 def iso_instant(text: Column) -> Column:
     """The instant an ISO 8601 text denotes (Z or offset honoured); NULL if unreadable."""
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(DATE_FIRST), F.try_to_timestamp(text))
 
 
 def iso_wall(text: Column) -> Column:

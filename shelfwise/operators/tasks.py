@@ -121,9 +121,10 @@ def is_cancelled() -> Column:
 
 def cancellation_rate(model: DataFrame) -> DataFrame:
     """Per product code: distinct tasks, distinct tasks ever cancelled, and the share."""
-    agg = model.groupBy("local_vendor_code").agg(
-        F.count_distinct("id").alias("tasks"),
-        F.count_distinct(F.when(F.coalesce(is_cancelled(), F.lit(False)), F.col("id"))).alias("cancelled"))
+    each = model.groupBy("local_vendor_code", "id").agg(
+        F.max(F.coalesce(is_cancelled(), F.lit(False)) & F.col("id").isNotNull()).cast("long").alias("cancelled"))
+    agg = each.groupBy("local_vendor_code").agg(
+        F.count("id").alias("tasks"), F.sum("cancelled").alias("cancelled"))
     return agg.withColumn("rate", F.col("cancelled") / F.col("tasks"))
 
 
@@ -173,8 +174,8 @@ def late_arrivals(tasks: DataFrame) -> DataFrame:
                        hours.alias("lag_hours"))
 
 
-def approx_distinct_tasks(tasks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct task ids per product code."""
+def approx_distinct_tasks(tasks: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Sketched estimate of distinct task ids per product code, near exact for small codes."""
     return (tasks.select(tx.local_vendor_code(F.col("article")).alias("local_vendor_code"), "id")
                  .groupBy("local_vendor_code")
-                 .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_tasks")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_size)).cast("double").alias("approx_tasks")))

@@ -72,14 +72,12 @@ def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.status_transitions(_log(spark, tables_dir))
 
 
-# Expected results as DuckDB SQL, in the classic self-join form.
+# Expected results as DuckDB SQL, by ranks where the jobs aggregate.
 
 LATEST_STATUS_SQL = """
-SELECT l.order_id, l.status, l.created_at
-FROM order_status_log l
-JOIN (SELECT order_id, max(created_at) AS m FROM order_status_log
-      WHERE order_id IS NOT NULL AND created_at IS NOT NULL GROUP BY order_id) x
-  ON l.order_id = x.order_id AND l.created_at = x.m
+SELECT order_id, status, created_at FROM order_status_log
+WHERE order_id IS NOT NULL AND created_at IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY order_id ORDER BY created_at DESC) = 1
 """
 
 LATEST_OPEN_ORDERS_SQL = f"""

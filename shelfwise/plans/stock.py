@@ -119,16 +119,16 @@ FROM stock_balances WHERE warehouse_id = 1 GROUP BY product_id
 
 def _counts_sql(statuses: str) -> str:
     return f"""
-SELECT a.local_vendor_code AS product_id,
-       count(*) FILTER (WHERE o.status IN ({statuses})) AS new_count
-FROM order_status_log o
-JOIN (SELECT order_id, max(created_at) AS m FROM order_status_log
-      WHERE order_id IS NOT NULL AND created_at IS NOT NULL GROUP BY order_id) x
-  ON o.order_id = x.order_id AND o.created_at = x.m
-JOIN task_articles t ON t.task_id = o.order_id
-JOIN article a ON a.nm_id = t.article_id
-WHERE o.status IN ('NEW', 'IN_TECHNICAL_SUPPLY')
-GROUP BY a.local_vendor_code
+WITH ranked AS (
+  SELECT order_id, status, rank() OVER (PARTITION BY order_id ORDER BY created_at DESC) AS age
+  FROM order_status_log WHERE order_id IS NOT NULL AND created_at IS NOT NULL),
+product AS (
+  SELECT task_id, local_vendor_code FROM task_articles, article WHERE article_id = nm_id)
+SELECT local_vendor_code AS product_id,
+       CAST(sum(CASE WHEN status IN ({statuses}) THEN 1 ELSE 0 END) AS BIGINT) AS new_count
+FROM ranked, product
+WHERE age = 1 AND task_id = order_id AND status IN ('NEW', 'IN_TECHNICAL_SUPPLY')
+GROUP BY ALL
 """
 
 

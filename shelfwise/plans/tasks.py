@@ -10,6 +10,7 @@ from shelfwise.functions import text as tx
 from shelfwise.functions import times as tm
 from shelfwise.operators import keyed
 from shelfwise.operators import tasks as ops
+from shelfwise.operators.landings import duplicate_landings
 from shelfwise.schemas import STATUS_MODEL
 from shelfwise.session import run_folder
 from shelfwise.sinks.keyed import TableStore, current, upsert
@@ -170,8 +171,22 @@ def approx_distinct_orders_by_vendor(spark: SparkSession, tables_dir: str) -> Da
     return ops.approx_distinct_tasks(_tasks(spark, tables_dir))
 
 
+LANDED_FEEDS = ("assembly_tasks", "task_statuses", "supplies", "supply_orders")
+
+
+def duplicate_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each feed and run repeat another row exactly."""
+    return duplicate_landings({name: read_table(spark, tables_dir, name) for name in LANDED_FEEDS})
+
+
 # Expected results of the task jobs as DuckDB SQL.
 
+DUPLICATE_LANDING_COUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS feed, batch, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(n) AS BIGINT) - count(*) AS repeated
+FROM (SELECT x.batch, count(*) AS n FROM {name} x GROUP BY x.batch, CAST(x AS VARCHAR)) GROUP BY batch
+""" for name in LANDED_FEEDS)
+
 TASKS_WITH_STATUS_SQL = """
 SELECT t.account, t.batch, t.page, t.pos, t.id, s.supplier_status, s.wb_status
 FROM assembly_tasks t LEFT JOIN task_statuses s

@@ -3,7 +3,8 @@
 A table lives in ``<root>/<name>/`` as numbered, complete versions
 (``v000001/``, ``v000002/`` ...).  A load writes the merged result to the
 next version and readers pick the newest version holding ``_SUCCESS``, so a
-job never overwrites its own input and a crashed write is simply ignored.
+job never overwrites its own input; the folder of a crashed write is never read
+and never written again.
 There is a single writer per table.
 """
 
@@ -70,14 +71,20 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self, name: str) -> list[int]:
+    def exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p)
+
+    def versions(self, name: str, complete: bool = True) -> list[int]:
+        """Numbers of the table's version folders; interrupted writes leave incomplete ones."""
         path, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
             leaf = status.getPath().getName()
-            if re.fullmatch(r"v\d{6}", leaf) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if re.fullmatch(r"v\d{6,}", leaf) and (
+                    not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
                 found.append(int(leaf[1:]))
         return sorted(found)
 
@@ -91,7 +98,7 @@ class TableStore:
         return self.spark.read.parquet(self.path(name, found[-1]))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        found = self.versions(name)
+        found = self.versions(name, complete=False)
         target = self.path(name, (found[-1] + 1) if found else 1)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
