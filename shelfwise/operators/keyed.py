@@ -26,6 +26,13 @@ def first_per_key(df: DataFrame, keys, version: str, order) -> DataFrame:
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+def greatest_per_key(df: DataFrame, keys, version: str) -> DataFrame:
+    """Per key, the row of the greatest ``version``; within it the greatest by column order."""
+    payload = [c for c in df.columns if c not in keys and c != version]
+    best = df.groupBy(*keys).agg(F.max(F.struct(version, *payload)).alias("_best"))
+    return best.select(*keys, "_best.*").select(*df.columns)
+
+
 def latest_unique_per_key(df: DataFrame, keys, version: str, what: str = "key") -> DataFrame:
     """Per key, the row of the greatest ``version``, which must be unambiguous.
 

@@ -40,12 +40,10 @@ def recent_supplies(registry: DataFrame, as_of: dt.date, days: int = 11) -> Data
     return registry.where(F.col("created_at") > cutoff).select("id", "account")
 
 
-def orders_of_recent_supplies(orders: DataFrame, recent: DataFrame, supplies: DataFrame) -> DataFrame:
-    """Landed supply orders of recent supplies in known accounts (semi-joins)."""
+def orders_of_recent_supplies(orders: DataFrame, recent: DataFrame) -> DataFrame:
+    """Landed supply orders of recent supplies, matched by account and supply."""
     wanted = recent.select("account", F.col("id").alias("supply_id"))
-    accounts = supplies.select("account").distinct()
-    return (orders.join(wanted, ["account", "supply_id"], "left_semi")
-                  .join(accounts, "account", "left_semi"))
+    return orders.join(wanted, ["account", "supply_id"], "left_semi")
 
 
 def supply_order_rows(orders: DataFrame) -> DataFrame:
@@ -62,18 +60,12 @@ def supply_order_rows(orders: DataFrame) -> DataFrame:
         tx.options_to_text(F.col("options")).alias("options"), "account", "batch")
 
 
-def contents_load(orders: DataFrame) -> DataFrame:
-    """One row per order id from the latest batch; conflicting rows in a batch fail."""
-    return keyed.latest_unique_per_key(supply_order_rows(orders), ["id"], "batch", "order id")
-
-
 def lead_times(registry: DataFrame, orders: DataFrame) -> DataFrame:
     """Hours each supply stayed open and the distinct orders it carried."""
     counts = (orders.groupBy("account", "supply_id")
                     .agg(F.count_distinct("id").alias("orders"))
                     .withColumnRenamed("supply_id", "id"))
-    hours = (F.unix_micros(F.col("closed_at").cast("timestamp"))
-             - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("closed_at")) / F.lit(3_600_000_000.0)
     return (registry.join(counts, ["id", "account"], "left")
                     .select("id", "account", "created_at", "closed_at", hours.alias("hours_open"),
                             F.coalesce(F.col("orders"), F.lit(0)).alias("orders")))

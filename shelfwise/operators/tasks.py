@@ -108,7 +108,8 @@ def status_model_rows(joined: DataFrame, scan_price_from_price: bool = True) ->
         tx.list_to_text(F.col("skus")).alias("skus"),
         "warehouse_id", "chrt_id", "currency_code", "converted_currency_code", "cargo_type",
         "is_zero_order", tx.options_to_text(F.col("options")).alias("options"), "office_id",
-        "account", "batch", "page", "pos")
+        "account", F.col("batch").alias("load_batch"), F.col("page").alias("load_page"),
+        F.col("pos").alias("load_pos"))
 
 
 def is_cancelled() -> Column:

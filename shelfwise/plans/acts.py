@@ -126,25 +126,30 @@ def fbo_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
         .alias("shk_id"))
 
 
-def fbs_lines_view(spark: SparkSession, tables_dir: str, landings=None) -> DataFrame:
-    """Resolved seller-act lines (one per key, latest landing) without writing."""
+def _fbs_lines(spark, tables_dir, landings=None) -> DataFrame:
     sheets = landings if landings is not None else _sheets(spark, tables_dir)
-    body = ops.body_rows(sheets.where(F.col("category") == ops.FBS_CATEGORY))
-    return ops.resolve_lines(ops.fbs_lines(body), ACCEPTANCE_FBS.keys)
+    return ops.fbs_lines(ops.body_rows(sheets.where(F.col("category") == ops.FBS_CATEGORY)))
+
+
+def _fbo_lines(spark, tables_dir) -> DataFrame:
+    return ops.fbo_lines(_body(spark, tables_dir, ops.FBO_CATEGORY))
+
+
+def fbs_lines_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved seller-act lines (one per key, latest landing) without writing."""
+    return ops.resolve_lines(_fbs_lines(spark, tables_dir), ACCEPTANCE_FBS.keys)
 
 
 def fbo_lines_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sheets = _sheets(spark, tables_dir).where(F.col("category") == ops.FBO_CATEGORY)
-    return ops.resolve_lines(ops.fbo_lines(ops.body_rows(sheets)), ACCEPTANCE_FBO.keys)
+    return ops.resolve_lines(_fbo_lines(spark, tables_dir), ACCEPTANCE_FBO.keys)
 
 
 def load_fbs_lines(spark: SparkSession, tables_dir: str, store=None, landings=None,
                    refresh_check: bool = True) -> DataFrame:
     """Upsert seller-act lines into ``acceptance_fbs_acts_new`` and refresh the act check."""
     store = _store(spark, store)
-    lines = fbs_lines_view(spark, tables_dir, landings).withColumnRenamed(
-        "landed_on", ACCEPTANCE_FBS.version)
-    upsert(store, ACCEPTANCE_FBS, lines)
+    lines = _fbs_lines(spark, tables_dir, landings)
+    upsert(store, ACCEPTANCE_FBS, lines.withColumnRenamed("landed_on", ACCEPTANCE_FBS.version))
     table = current(store, ACCEPTANCE_FBS)
     if refresh_check:
         refresh(store, ACT_CHECK_TABLE, ops.act_check(table))
@@ -159,7 +164,7 @@ def fbs_acceptance_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fbo_acceptance_lines(spark: SparkSession, tables_dir: str, store=None) -> DataFrame:
     """Typed box-act lines, one per accepted box item."""
     store = _store(spark, store)
-    lines = fbo_lines_view(spark, tables_dir).withColumnRenamed("landed_on", ACCEPTANCE_FBO.version)
+    lines = _fbo_lines(spark, tables_dir).withColumnRenamed("landed_on", ACCEPTANCE_FBO.version)
     upsert(store, ACCEPTANCE_FBO, lines)
     return current(store, ACCEPTANCE_FBO)
 

@@ -24,7 +24,7 @@ def _store(spark, store):
 def load_supplies_registry(spark: SparkSession, tables_dir: str, store=None) -> DataFrame:
     """Upsert every landing of the supply feed into ``supplies_data`` by supply id."""
     store = _store(spark, store)
-    load = ops.registry_load(read_table(spark, tables_dir, "supplies"))
+    load = ops.typed_supplies(read_table(spark, tables_dir, "supplies"))
     upsert(store, SUPPLIES_DATA, load.withColumnRenamed("batch", SUPPLIES_DATA.version))
     return current(store, SUPPLIES_DATA)
 
@@ -49,8 +49,7 @@ def orders_of_recent_supplies(spark: SparkSession, tables_dir: str,
                               as_of: dt.date = DEFAULT_AS_OF, days: int = 11) -> DataFrame:
     """Landed supply orders that belong to recent supplies of known accounts."""
     orders = read_table(spark, tables_dir, "supply_orders")
-    kept = ops.orders_of_recent_supplies(orders, recent_supplies(spark, tables_dir, as_of, days),
-                                         read_table(spark, tables_dir, "supplies"))
+    kept = ops.orders_of_recent_supplies(orders, recent_supplies(spark, tables_dir, as_of, days))
     return kept.select("account", "batch", "supply_id", "id")
 
 
@@ -63,9 +62,8 @@ def supply_contents(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     store = _store(spark, store)
     registry = load_supplies_registry(spark, tables_dir, store)
     orders = read_table(spark, tables_dir, "supply_orders")
-    kept = ops.orders_of_recent_supplies(orders, ops.recent_supplies(registry, as_of, days),
-                                         read_table(spark, tables_dir, "supplies"))
-    load = ops.contents_load(kept).withColumnRenamed("batch", SUPPLIES_AND_ORDERS.version)
+    kept = ops.orders_of_recent_supplies(orders, ops.recent_supplies(registry, as_of, days))
+    load = ops.supply_order_rows(kept).withColumnRenamed("batch", SUPPLIES_AND_ORDERS.version)
     upsert(store, SUPPLIES_AND_ORDERS, load)
     return current(store, SUPPLIES_AND_ORDERS)
 

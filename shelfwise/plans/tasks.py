@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions import numbers as nu
 from shelfwise.functions import text as tx
 from shelfwise.functions import times as tm
-from shelfwise.operators import keyed
 from shelfwise.operators import tasks as ops
 from shelfwise.operators.landings import duplicate_landings
 from shelfwise.schemas import STATUS_MODEL
 from shelfwise.session import run_folder
-from shelfwise.sinks.keyed import TableStore, current, upsert
+from shelfwise.sinks.keyed import TableStore, current, newest_rows, upsert
 from shelfwise.sources.tables import read_table
 
 TASK_KEY_COLS = ["account", "batch", "page", "pos"]
@@ -34,12 +33,6 @@ def _store(spark: SparkSession, store: TableStore | str | None) -> TableStore:
     return TableStore(spark, store or run_folder(spark, "tables"))
 
 
-def status_model_load(rows: DataFrame) -> DataFrame:
-    """One row per state key from joined rows: latest batch, then first landed."""
-    resolved = keyed.first_per_key(rows, ops.STATE_KEY, "batch", ops.LANDING_ORDER)
-    return resolved.withColumnRenamed("batch", STATUS_MODEL.version).drop("page", "pos")
-
-
 def load_status_model(spark: SparkSession, tables_dir: str, store=None,
                       filtered: bool = True, report_duplicates: bool = True) -> DataFrame:
     """Load every landing of the task and status feeds into the state history table.
@@ -59,7 +52,7 @@ def load_status_model(spark: SparkSession, tables_dir: str, store=None,
     if filtered:
         joined = ops.drop_cancelled_waiting(ops.drop_missing_status(joined))
     rows = ops.status_model_rows(joined, scan_price_from_price=filtered)
-    upsert(store, STATUS_MODEL, status_model_load(rows))
+    upsert(store, STATUS_MODEL, rows)
     return current(store, STATUS_MODEL)
 
 
@@ -77,7 +70,7 @@ def status_model_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state history as computed from the feeds, without writing a table."""
     joined = ops.drop_cancelled_waiting(ops.drop_missing_status(_joined(spark, tables_dir)))
     rows = ops.status_model_rows(joined)
-    return status_model_load(rows).select(*STATUS_MODEL.names)
+    return newest_rows(rows, STATUS_MODEL).select(*STATUS_MODEL.names)
 
 
 def tasks_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:

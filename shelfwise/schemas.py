@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -63,14 +63,17 @@ class TableSpec:
 
     ``version`` names a column stored next to the declared ones.  It records
     the load (batch or day) that wrote each key, so a late older load can
-    never replace newer values.
+    never replace newer values.  ``ties`` settles differing rows of one key in one
+    load: they ``fail`` it, or the ``first`` by account and the landing places in
+    ``order`` wins, or the ``greatest`` by column order.
     """
 
     name: str
     columns: tuple
     keys: tuple = ()
     version: str | None = None
-    extra: dict = field(default_factory=dict)
+    ties: str = "fail"
+    order: tuple = ()
 
     @property
     def names(self) -> list[str]:
@@ -103,6 +106,8 @@ STATUS_MODEL = TableSpec(
     options string; office_id int; account varchar(50)"""),
     keys=("id", "supplier_status", "wb_status"),
     version="load_batch",
+    ties="first",
+    order=("load_page", "load_pos"),
 )
 
 SUPPLIES_DATA = TableSpec(
@@ -136,6 +141,7 @@ RE_SHIPMENTS = TableSpec(
     _cols("supply_id string; order_id bigint; date date; account string"),
     keys=("order_id", "account"),
     version="load_day",
+    ties="greatest",
 )
 
 ACCEPTANCE_FBS = TableSpec(

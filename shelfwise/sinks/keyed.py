@@ -1,21 +1,24 @@
-"""Keyed tables on plain Parquet: conform, upsert, append and refresh.
-
-A table lives in ``<root>/<name>/`` as numbered, complete versions
-(``v000001/``, ``v000002/`` ...).  A load writes the merged result to the
-next version and readers pick the newest version holding ``_SUCCESS``, so a
-job never overwrites its own input; the folder of a crashed write is never read
-and never written again.
-There is a single writer per table.
+"""Keyed tables on plain Parquet: conform, upsert, append, refresh and compact.
+
+A table lives in ``<root>/<name>/`` as generations (``v000001/``, ``v000002/`` ...)
+of load folders. A load writes only its own rows, into a new folder that counts
+once its marker is set; readers take every marked load of the newest generation
+and keep the newest row per key. An interrupted load is therefore never read and
+blocks nothing, and a repeated one changes nothing. ``compact`` starts a
+generation that holds each key once. There is a single writer per table.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import keyed
 from shelfwise.schemas import TableSpec
 
 log = logging.getLogger(__name__)
@@ -23,6 +26,7 @@ log = logging.getLogger(__name__)
 # Declared column types a keyed table may use.
 ALLOWED_TYPES = ("smallint", "int", "bigint", "boolean", "date", "timestamp",
                  "timestamp_ntz", "string")
+LOADED = "_LOADED"  # the marker; Spark skips files whose name starts with an underscore
 _DECIMAL = re.compile(r"^decimal\(\d+,\d+\)$")
 
 
@@ -60,7 +64,7 @@ def conform(df: DataFrame, spec: TableSpec, keep: tuple = ()) -> DataFrame:
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder (any Hadoop file system)."""
+    """Parquet tables made of loads, under one root folder (any Hadoop file system)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -75,64 +79,77 @@ class TableStore:
         p, fs = self._fs(path)
         return fs.exists(p)
 
-    def versions(self, name: str, complete: bool = True) -> list[int]:
-        """Numbers of the table's version folders; interrupted writes leave incomplete ones."""
-        path, fs = self._fs(f"{self.root}/{name}")
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            leaf = status.getPath().getName()
-            if re.fullmatch(r"v\d{6,}", leaf) and (
-                    not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
-                found.append(int(leaf[1:]))
-        return sorted(found)
-
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _generations(self, name: str, below: str = "") -> list[tuple[int, str]]:
+        """(generation, path) of everything that matches ``below`` in the table's generations."""
+        pattern, fs = self._fs(f"{self.root}/{name}/v*{below}")
+        paths = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
+        return [(int(re.search(rf"/{re.escape(name)}/v(\d+)", path)[1]), path) for path in paths]
+
+    def loads(self, name: str) -> list[str]:
+        """Folders of the finished loads that make up the table now."""
+        marked = self._generations(name, f"/*/{LOADED}")
+        newest = max((number for number, _ in marked), default=None)
+        return sorted(path.rpartition("/")[0] for number, path in marked if number == newest)
 
     def read(self, name: str) -> DataFrame | None:
-        found = self.versions(name)
-        if not found:
-            return None
-        return self.spark.read.parquet(self.path(name, found[-1]))
+        """The rows of all finished loads; None before the first one."""
+        found = self.loads(name)
+        return self.spark.read.parquet(*found) if found else None
+
+    def _write(self, name: str, generation: int, df: DataFrame,
+               check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        target = f"{self.root}/{name}/v{generation:06d}/{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        written = self.spark.read.parquet(target)
+        if check:
+            check(written)
+        marker, fs = self._fs(f"{target}/{LOADED}")
+        fs.create(marker).close()
+        return written
+
+    def add(self, name: str, df: DataFrame,
+            check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Add one load; ``check`` sees its written rows before they count."""
+        marked = self._generations(name, f"/*/{LOADED}")
+        return self._write(name, max((number for number, _ in marked), default=1), df, check)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        found = self.versions(name, complete=False)
-        target = self.path(name, (found[-1] + 1) if found else 1)
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        """Replace the table: readers see ``df`` alone once it is written."""
+        taken = max((number for number, _ in self._generations(name)), default=0)
+        return self._write(name, taken + 1, df)
 
 
-def merge_latest(old: DataFrame | None, new: DataFrame, spec: TableSpec) -> DataFrame:
-    """Stored rows updated by ``new`` (one row per key) unless stored is newer.
+def newest_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key, from its newest load; ``spec.ties`` settles rows of one load."""
+    if spec.ties == "first":
+        return keyed.first_per_key(rows, spec.keys, spec.version, ("account", *spec.order))
+    if spec.ties == "greatest":
+        return keyed.greatest_per_key(rows, spec.keys, spec.version)
+    return keyed.latest_unique_per_key(rows, spec.keys, spec.version, f"{spec.name} key")
 
-    Keys match NULL-safely (a grouping key treats NULLs as equal).  The
-    union is reduced with one partially aggregated ``max`` per key over
-    ``(version, incoming, row)``: a load at the same or a higher version
-    overwrites every non-key column, NULLs included; an older one loses.
-    """
-    payload = [c for c in spec.names + [spec.version] if c not in spec.keys]
-    if old is None:
-        return new.select(*spec.names, spec.version)
-    both = (old.select(*spec.names, spec.version).withColumn("_incoming", F.lit(0))
-               .unionByName(new.select(*spec.names, spec.version).withColumn("_incoming", F.lit(1))))
-    best = both.groupBy(*spec.keys).agg(F.max(F.struct(
-        F.col(spec.version).alias("_v"), F.col("_incoming"),
-        *[F.col(c) for c in payload])).alias("_best"))
-    return best.select(*spec.keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(
-        *spec.names, spec.version)
-
-
-def upsert(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Insert new keys and overwrite matched ones; never delete.
-
-    ``rows`` must hold one row per key and the ``spec.version`` column.
-    Re-running the same load leaves the table unchanged.
+
+def upsert(store: TableStore, spec: TableSpec, rows: DataFrame) -> None:
+    """Insert new keys and overwrite matched ones, NULLs included; never delete.
+
+    ``rows`` holds the declared columns, ``spec.version`` and ``spec.order``, any
+    number of rows per key. All of them are checked, not only those that win.
+    Where ties fail, a row that differs from a stored one of its key and version
+    fails the load and leaves the table as it was.
     """
-    new = conform(rows, spec, keep=(spec.version,))
-    merged = merge_latest(store.read(spec.name), new, spec)
-    return store.write(spec.name, merged)
+    stored = store.read(spec.name)
+
+    def no_clash(new: DataFrame) -> None:
+        at = (*spec.keys, spec.version)
+        same = stored.join(new, keyed.null_safe_equal(stored, new, at), "left_semi")
+        newest_rows(same.unionByName(new), spec).write.format("noop").mode("overwrite").save()
+
+    new = newest_rows(conform(rows, spec, keep=(spec.version, *spec.order)), spec)
+    store.add(spec.name, new, no_clash if stored is not None and spec.ties == "fail" else None)
+
+
+def compact(store: TableStore, spec: TableSpec) -> None:
+    """Rewrite the table with one row per key, so that reads stop merging its loads."""
+    store.write(spec.name, newest_rows(store.read(spec.name), spec))
 
 
 def append(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -149,8 +166,9 @@ def refresh(store: TableStore, name: str, query: DataFrame) -> DataFrame:
 
 
 def current(store: TableStore, spec: TableSpec) -> DataFrame:
-    """The stored table with its declared columns only."""
-    df = store.read(spec.name)
-    if df is None:
-        raise FileNotFoundError(f"table {spec.name} has no complete version under {store.root}")
-    return df.select(*spec.names)
+    """The newest row of every key with the declared columns only."""
+    loads = store.loads(spec.name)
+    if not loads:
+        raise FileNotFoundError(f"table {spec.name} has no finished load under {store.root}")
+    rows = store.spark.read.parquet(*loads)
+    return (newest_rows(rows, spec) if len(loads) > 1 else rows).select(*spec.names)

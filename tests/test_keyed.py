@@ -11,7 +11,7 @@ from shelfwise.plans import supplies as supply_plans
 from shelfwise.plans import tasks as task_plans
 from shelfwise.schemas import Column, TableSpec
 from shelfwise.session import run_folder
-from shelfwise.sinks.keyed import TableStore, check_types, current, upsert
+from shelfwise.sinks.keyed import TableStore, check_types, compact, current, upsert
 from shelfwise.sources import documents
 
 SPEC = TableSpec("t", (Column("k", "string"), Column("v", "string", 5)), keys=("k",),
@@ -39,6 +39,47 @@ def test_reload_leaves_table_unchanged(spark):
     assert sorted(map(tuple, current(store, SPEC).collect())) == first
 
 
+def test_interrupted_load_is_ignored_and_blocks_nothing(spark):
+    store = TableStore(spark, run_folder(spark, "keyed-interrupted"))
+    upsert(store, SPEC, _rows(spark, [("a", "x", 1)]))
+
+    def stop(written):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        store.add(SPEC.name, _rows(spark, [("a", "lost", 9)]), stop)
+    upsert(store, SPEC, _rows(spark, [("b", "y", 2)]))
+    assert sorted(map(tuple, current(store, SPEC).collect())) == [("a", "x"), ("b", "y")]
+
+
+def test_load_writes_only_its_rows_and_compaction_keeps_the_newest(spark):
+    store = TableStore(spark, run_folder(spark, "keyed-loads"))
+    upsert(store, SPEC, _rows(spark, [(str(i), "x", 1) for i in range(100)]))
+    upsert(store, SPEC, _rows(spark, [("5", "y", 2)]))
+    assert sorted(spark.read.parquet(path).count() for path in store.loads(SPEC.name)) == [1, 100]
+    before = sorted(map(tuple, current(store, SPEC).collect()))
+    compact(store, SPEC)
+    assert len(store.loads(SPEC.name)) == 1
+    assert sorted(map(tuple, current(store, SPEC).collect())) == before
+    upsert(store, SPEC, _rows(spark, [("5", "old", 1 - 1)]))
+    assert sorted(map(tuple, current(store, SPEC).collect())) == before
+
+
+def test_row_differing_from_a_stored_one_of_its_batch_fails_and_changes_nothing(spark):
+    store = TableStore(spark, run_folder(spark, "keyed-clash"))
+    upsert(store, SPEC, _rows(spark, [("a", "x", 1), (None, "n", 1)]))
+    for row in (("a", "z", 1), (None, "z", 1)):
+        with pytest.raises(Exception, match="differing rows share a t key"):
+            upsert(store, SPEC, _rows(spark, [row]))
+    assert {r["v"] for r in current(store, SPEC).collect()} == {"x", "n"}
+
+
+def test_too_long_text_of_a_replaced_row_fails(spark):
+    store = TableStore(spark, run_folder(spark, "keyed-long-old"))
+    with pytest.raises(Exception, match="longer than 5"):
+        upsert(store, SPEC, _rows(spark, [("a", "toolong", 1), ("a", "x", 2)]))
+
+
 def test_status_model_reload_of_one_batch_changes_nothing(spark, sf_small):
     store = TableStore(spark, run_folder(spark, "model-reload"))
     before = task_plans.load_status_model(spark, sf_small, store)
@@ -47,7 +88,7 @@ def test_status_model_reload_of_one_batch_changes_nothing(spark, sf_small):
     statuses = spark.read.parquet(f"{sf_small}/task_statuses.parquet").where(F.col("batch") == 50)
     from shelfwise.operators import tasks as ops
     joined = ops.drop_cancelled_waiting(ops.drop_missing_status(ops.tasks_with_status(tasks, statuses)))
-    upsert(store, task_plans.STATUS_MODEL, task_plans.status_model_load(ops.status_model_rows(joined)))
+    upsert(store, task_plans.STATUS_MODEL, ops.status_model_rows(joined))
     after = Counter(map(tuple, current(store, task_plans.STATUS_MODEL).collect()))
     assert after == snapshot
 
