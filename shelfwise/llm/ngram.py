@@ -22,8 +22,9 @@ from shelfwise.llm.arrays import array_folder, joined, mapped, write_array
 from shelfwise.llm.common import text_or_empty
 
 START, END = np.uint64(1), np.uint64(2)
-#: Tokens counted or scored at once, and tokens of the corpus to a shard.
-BLOCK_TOKENS, SHARD_TOKENS = 2_000_000, 4_000_000
+#: Tokens counted at once, tokens scored at once, which take more memory each, and
+#: tokens of the corpus to a shard.
+COUNT_TOKENS, SCORE_TOKENS, SHARD_TOKENS = 2_000_000, 250_000, 3_000_000
 #: What is known of a word: its count, how many words it follows, the count of pairs
 #: it starts, and how many of these occur once, twice, and more often.
 FIELDS = ("count", "follows", "total", "once", "twice", "more")
@@ -35,8 +36,8 @@ def tokens(text: str) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh64_intdigest, words), int(END)), np.uint64, len(words) + 1)
 
 
-def _blocks(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First words, second words and texts' lengths, for about ``BLOCK_TOKENS`` tokens each."""
+def _blocks(texts: Iterator[str], tokens_each: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First words, second words and texts' lengths, for whole texts of about ``tokens_each``."""
     held, size = [], 0
 
     def block():
@@ -48,7 +49,7 @@ def _blocks(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     for text in texts:
         held.append(tokens(text))
         size += len(held[-1])
-        if size >= BLOCK_TOKENS:
+        if size >= tokens_each:
             yield block()
             held, size = [], 0
     if held:
@@ -110,7 +111,7 @@ def _write_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -
 
 def _count_blocks(grid: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, second, _ in _blocks(t.as_py() for b in batches for t in b.column(0)):
+        for first, second, _ in _blocks((t.as_py() for b in batches for t in b.column(0)), COUNT_TOKENS):
             keys, at, times = np.unique(_pair_keys(first, second, grid), return_index=True, return_counts=True)
             first, second = first[at], second[at]
             order = np.lexsort((first, keys >> np.uint64(48)))
@@ -249,7 +250,7 @@ def scores(model: Model, text: Column) -> Column:
     @F.arrow_udf(SCORE)
     def score(texts: pa.Array) -> pa.Array:
         columns = [[], [], [], []]
-        for first, second, lengths in _blocks(t.as_py() for t in texts):
+        for first, second, lengths in _blocks((t.as_py() for t in texts), SCORE_TOKENS):
             chance, count = probabilities(model, first, second)
             plain = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             starts = np.cumsum(lengths) - lengths
