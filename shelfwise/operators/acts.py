@@ -187,9 +187,25 @@ def resolve_lines(lines: DataFrame, keys) -> DataFrame:
     return keyed.latest_unique_per_key(lines, keys, "landed_on", "line key")
 
 
-def act_check(lines: DataFrame) -> DataFrame:
+def declared_totals(info: DataFrame, body: DataFrame) -> DataFrame:
+    """Per landed seller act: the total its footer declares against its own lines.
+
+    The first footer counts. Acts without lines or footer stay, with 0 and NULL.
+    """
+    sticker = value_under(STICKER)
+    rows = body.select(*SHEET, "row_no", (sticker == TOTAL).alias("footer"),
+                       nu.lenient_int(value_under(FBS_COLUMNS["quantity"])).cast("long").alias("units"))
+    sums = rows.groupBy(*SHEET).agg(
+        F.min(F.when(F.col("footer"), F.struct("row_no", "units")))["units"].alias("declared"),
+        F.count_if(~F.col("footer")).alias("lines"),
+        F.sum(F.when(~F.col("footer"), F.col("units"))).alias("units"))
+    return info.select("account", *SHEET).join(sums, list(SHEET), "left").na.fill(0, ["lines", "units"]).select(
+        "account", *SHEET, "declared", "lines", "units", (F.col("declared") - F.col("units")).alias("difference"))
+
+
+def act_check(lines: DataFrame, by=("account", "document", "document_number", "date")) -> DataFrame:
     """Per loaded seller act: lines, distinct orders and stickers, units accepted."""
-    return lines.groupBy("account", "document", "document_number", "date").agg(
+    return lines.groupBy(*by).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("sticker").alias("stickers"),

@@ -50,6 +50,30 @@ def count_status(status: str) -> Column:
     return F.count_if(F.col("status") == F.lit(status))
 
 
+ENDED_STATUSES = ("canceled", "canceled_by_client", "declined_by_client", "sold")
+
+
+def reservation_problems(latest: DataFrame, task_statuses: DataFrame, task_articles: DataFrame,
+                         article: DataFrame) -> DataFrame:
+    """Orders still NEW whose stock reservation is wrong, one row per order and problem.
+
+    ``ended``: the last lookup says sold or cancelled; ``unlinked``: no product is
+    known; ``uncoded``: the product has no code.
+    """
+    orders = latest.where(F.col("status") == "NEW").groupBy("order_id").agg(
+        F.max("created_at").alias("since"), F.count(F.lit(1)).alias("units"))
+    over = (F.col("supplier_status") == "cancel") | F.col("wb_status").isin(*ENDED_STATUSES)
+    last = task_statuses.groupBy(F.col("id").alias("order_id")).agg(
+        F.max(F.struct("batch", F.coalesce(over, F.lit(False)).alias("ended"))).alias("last"))
+    product = task_articles.join(article, task_articles["article_id"] == article["nm_id"]).select(
+        F.col("task_id").alias("order_id"), "nm_id", "local_vendor_code")
+    problems = F.array_compact(F.array(
+        F.when(F.col("last.ended"), "ended"),
+        F.when(F.col("nm_id").isNull(), "unlinked").when(F.col("local_vendor_code").isNull(), "uncoded")))
+    return orders.join(last, "order_id", "left").join(product, "order_id", "left").select(
+        "order_id", F.explode(problems).alias("problem"), "local_vendor_code", "since", "units")
+
+
 def new_orders_by_vendor(linked: DataFrame, statuses=("NEW",)) -> DataFrame:
     """Per product code, the number of linked rows in one of ``statuses``.
 

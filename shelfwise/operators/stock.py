@@ -62,6 +62,19 @@ def merge_stock_sources(reserves: DataFrame, balances: DataFrame, new_counts: Da
     return parts.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
+def replenishment(position: DataFrame, ordered: DataFrame, window: int, cover: int) -> DataFrame:
+    """Units to buy per product code, so that free stock lasts ``cover`` days.
+
+    ``ordered`` holds the orders of the last ``window`` days; need is rounded up in
+    whole numbers.
+    """
+    both = position.select("product_id", "free").join(ordered, "product_id", "full").where(
+        "product_id IS NOT NULL").na.fill(0, ["free", "ordered"])
+    days_left = F.col("free") * window / F.nullif("ordered", F.lit(0))
+    return both.select("product_id", "ordered", "free", days_left.cast("double").alias("days_left"), F.expr(
+        f"greatest(0, (ordered * {cover} - free * {window} + {window - 1}) div {window})").alias("to_order"))
+
+
 def stock_position(merged: DataFrame) -> DataFrame:
     """Orders waiting for shipment move from free stock into the FBS reserve."""
     n = F.col("new_count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import numbers as nu
@@ -71,6 +71,28 @@ def lead_times(registry: DataFrame, orders: DataFrame) -> DataFrame:
                             F.coalesce(F.col("orders"), F.lit(0)).alias("orders")))
 
 
+LANDED_FIELDS = ("name", "done", "created_at", "closed_at", "scan_dt", "reject_dt",
+                 "destination_office_id", "cargo_type")
+
+
+def change_log(supplies: DataFrame) -> DataFrame:
+    """Every field of a supply that differs from the supply's landing before, as text.
+
+    Exact repeats count once, NULL equals NULL, and the first landing gives no rows.
+    """
+    texts = [F.col(c).cast("string").alias(c) for c in LANDED_FIELDS]
+    landings = supplies.select("account", "id", "batch", F.struct(*texts).alias("new")).distinct()
+    landing = Window.partitionBy("account", "id").orderBy("batch")
+    pairs = landings.withColumns({"previous_batch": F.lag("batch").over(landing),
+                                  "old": F.lag("new").over(landing)})
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"),
+                                F.col(f"new.{c}").alias("new_value")) for c in LANDED_FIELDS])
+    return (pairs.where(F.col("previous_batch").isNotNull())
+            .select("account", "id", "batch", "previous_batch", F.inline(fields))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("account", "id", "batch", "field", "previous_batch", "old_value", "new_value"))
+
+
 def open_time_quantiles(lead: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of open hours per account (mergeable sketches)."""
     q = (lead.where(F.col("hours_open").isNotNull())

@@ -191,6 +191,20 @@ def refresh_acceptance_view(spark: SparkSession, tables_dir: str, store=None) ->
     return store.read(ACT_CHECK_TABLE)
 
 
+def act_check_summary(spark: SparkSession, tables_dir: str, store=None) -> DataFrame:
+    """Load seller-act lines, then replace the stored summary with one row per act."""
+    lines = load_fbs_lines(spark, tables_dir, store := _store(spark, store), refresh_check=False)
+    return refresh(store, "act_check_summary",
+                   ops.act_check(lines, by=("account", "document", "document_number")))
+
+
+def act_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total each landed seller act declares in its footer, compared with its lines."""
+    sheets = _sheets(spark, tables_dir).where(F.col("category") == ops.FBS_CATEGORY)
+    info = ops.sheet_info(sheets)
+    return ops.declared_totals(info, ops.body_rows(sheets, info))
+
+
 def fbo_units_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fbo_units(fbo_lines_view(spark, tables_dir))
 

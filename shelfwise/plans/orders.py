@@ -67,6 +67,12 @@ def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.status_durations(_log(spark, tables_dir))
 
 
+def reservation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that hold stock though they ended, or that no product code can be charged with."""
+    return sl.reservation_problems(sl.latest_status(_log(spark, tables_dir)), *(
+        read_table(spark, tables_dir, name) for name in ("task_statuses", "task_articles", "article")))
+
+
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often orders move from one logged status to the next."""
     return sl.status_transitions(_log(spark, tables_dir))
@@ -84,6 +90,21 @@ LATEST_OPEN_ORDERS_SQL = f"""
 SELECT * FROM ({LATEST_STATUS_SQL}) s WHERE status IN ('NEW', 'IN_TECHNICAL_SUPPLY')
 """
 
+RESERVATION_AUDIT_SQL = f"""
+WITH waiting AS (SELECT order_id, max(created_at) AS since, count(*) AS units
+                 FROM ({LATEST_STATUS_SQL}) s WHERE status = 'NEW' GROUP BY order_id),
+answers AS (SELECT id, supplier_status, wb_status FROM task_statuses
+            QUALIFY rank() OVER (PARTITION BY id ORDER BY batch DESC) = 1),
+linked AS (SELECT task_id, local_vendor_code FROM task_articles, article WHERE article_id = nm_id)
+SELECT order_id, 'ended' AS problem, local_vendor_code, since, units
+FROM waiting LEFT JOIN linked ON task_id = order_id
+WHERE order_id IN (SELECT id FROM answers WHERE supplier_status = 'cancel'
+                   OR wb_status IN ('canceled', 'canceled_by_client', 'declined_by_client', 'sold'))
+UNION ALL
+SELECT order_id, CASE WHEN task_id IS NULL THEN 'unlinked' ELSE 'uncoded' END, NULL, since, units
+FROM waiting LEFT JOIN linked ON task_id = order_id WHERE local_vendor_code IS NULL
+"""
+
 STATUS_TO_PRODUCT_SQL = """
 SELECT l.order_id, l.status, l.created_at, a.local_vendor_code
 FROM order_status_log l

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import report as rp
 from shelfwise.operators import status_log as sl
 from shelfwise.operators import stock as ops
+from shelfwise.operators import tasks as task_ops
 from shelfwise.session import run_folder
 from shelfwise.sinks.report import export_grid
 from shelfwise.sources.tables import read_table
@@ -58,6 +61,16 @@ def stock_position_with_technical(spark: SparkSession, tables_dir: str) -> DataF
     return stock_position(spark, tables_dir, ("NEW", "IN_TECHNICAL_SUPPLY"))
 
 
+def replenishment_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 9, 1),
+                       window: int = 28, cover: int = 30) -> DataFrame:
+    """Per product code: orders of the last days, free stock, days it lasts and units to buy."""
+    daily = task_ops.daily_orders(read_table(spark, tables_dir, "assembly_tasks"))
+    recent = daily.where(F.col("date").between(as_of - dt.timedelta(window), as_of - dt.timedelta(1)))
+    ordered = recent.groupBy(F.col("local_vendor_code").alias("product_id")).agg(
+        F.sum("tasks").alias("ordered"))
+    return ops.replenishment(stock_position(spark, tables_dir), ordered, window, cover)
+
+
 def scan_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock spreadsheet as named cells (row 1 is the header)."""
     return rp.named_cells(read_table(spark, tables_dir, "stock_report"))

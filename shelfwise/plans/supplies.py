@@ -98,6 +98,11 @@ def supply_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "supply_orders"))
 
 
+def supply_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed on each supply from one landing to the next, which the registry overwrites."""
+    return ops.change_log(read_table(spark, tables_dir, "supplies"))
+
+
 def supply_open_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.open_time_quantiles(supply_lead_times(spark, tables_dir))
 
@@ -152,6 +157,19 @@ SELECT {_wall('closed_at')} AS closed_at, {_wall('scan_dt')} AS scan_dt,
 FROM supplies
 """
 
+SUPPLY_CHANGE_LOG_SQL = """
+WITH landed AS (
+  SELECT DISTINCT account, id, batch, name, CAST(done AS VARCHAR) AS done, created_at, closed_at,
+         scan_dt, reject_dt, CAST(destination_office_id AS VARCHAR) AS destination_office_id,
+         CAST(cargo_type AS VARCHAR) AS cargo_type FROM supplies),
+cell AS (SELECT * FROM landed UNPIVOT INCLUDE NULLS (new_value FOR field IN (
+  name, done, created_at, closed_at, scan_dt, reject_dt, destination_office_id, cargo_type)))
+SELECT account, id, batch, field, lag(batch) OVER w AS previous_batch,
+       lag(new_value) OVER w AS old_value, new_value
+FROM cell WINDOW w AS (PARTITION BY account, id, field ORDER BY batch)
+QUALIFY previous_batch IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""
+
 RESHIPMENT_REGISTER_SQL = """
 SELECT supply_id, order_id, fetched_on AS date, account FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, account

@@ -1,5 +1,8 @@
+import datetime as dt
+
 import pytest
 
+from shelfwise.operators import acts as ops
 from shelfwise.plans import acts as plan
 from tests.compare import assert_same_bag
 
@@ -54,3 +57,15 @@ def test_act_check_refresh_matches_brute_force(spark, sf_small):
         assert got["orders"] == len({r["order_number"] for r in rows if r["order_number"] is not None})
         assert got["stickers"] == len({r["sticker"] for r in rows if r["sticker"] is not None})
         assert got["units"] == sum(r["quantity"] for r in rows)
+
+
+def test_declared_total_is_compared_with_the_lines(spark):
+    headers = [ops.STICKER, ops.FBS_COLUMNS["quantity"]]
+    info = spark.createDataFrame(
+        [("a", name, dt.date(2025, 8, 1), headers) for name in ("full", "short", "empty")],
+        "account string, document string, landed_on date, headers array<string>")
+    cells = [("full", 13, ["s1", "2"]), ("full", 14, [None, "9"]), ("full", 15, [ops.TOTAL, "2"]),
+             ("full", 16, [ops.TOTAL, "7"]), ("short", 13, ["s1", "1.0"])]
+    body = spark.createDataFrame(cells, "document string, row_no int, cells array<string>").join(info, "document")
+    got = {r["document"]: tuple(r)[3:] for r in ops.declared_totals(info, body).collect()}
+    assert got == {"full": (2, 1, 2, 0), "short": (None, 1, 1, None), "empty": (None, 0, 0, None)}

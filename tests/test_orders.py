@@ -16,6 +16,7 @@ CASES = [
     (plan.open_order_age, plan.OPEN_ORDER_AGE_SQL),
     (plan.order_status_durations, plan.ORDER_STATUS_DURATIONS_SQL),
     (plan.status_transition_counts, plan.STATUS_TRANSITION_COUNTS_SQL),
+    (plan.reservation_audit, plan.RESERVATION_AUDIT_SQL),
 ]
 
 

@@ -114,3 +114,11 @@ def test_patch_report_by_position_runs(spark, sf_small):
     rows = plan.patch_report_by_position(spark, sf_small).collect()
     n_pos = plan.stock_position(spark, sf_small).where("product_id IS NOT NULL").count()
     assert len(rows) >= n_pos + 1
+
+
+def test_replenishment_rounds_need_up(spark):
+    position = spark.createDataFrame([("a", 30), ("b", 0), ("c", -2), (None, 5)], "product_id string, free bigint")
+    ordered = spark.createDataFrame([("a", 28), ("b", 1), ("d", 14)], "product_id string, ordered bigint")
+    got = {r["product_id"]: (r["days_left"], r["to_order"])
+           for r in ops.replenishment(position, ordered, window=28, cover=30).collect()}
+    assert got == {"a": (30.0, 0), "b": (0.0, 2), "c": (None, 2), "d": (0.0, 15)}

@@ -12,6 +12,7 @@ CASES = [
     (plan.reshipment_register, plan.RESHIPMENT_REGISTER_SQL),
     (plan.supply_lead_times, plan.SUPPLY_LEAD_TIMES_SQL),
     (plan.reshipment_rate_by_supply, plan.RESHIPMENT_RATE_BY_SUPPLY_SQL),
+    (plan.supply_change_log, plan.SUPPLY_CHANGE_LOG_SQL),
     (plan.supply_contents, plan.SUPPLY_CONTENTS_SQL),
 ]
 
