@@ -14,21 +14,31 @@ def local_vendor_code(article: Column, pattern: str = STOCK_CODE_PATTERN) -> Col
     return F.regexp_substr(article, F.lit(pattern))
 
 
+#: Characters written as two inside quoted text.
+ESCAPES = {"\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+
+
 def quote_text(value: Column) -> Column:
     """Python-style quoting of one text element.
 
-    Single quotes around the text, or double quotes (with backslashes
-    doubled) when the text itself holds a single quote; NULL becomes None.
+    Single quotes around the text, or double quotes when it holds a single quote
+    and no double one; NULL becomes None.
     """
-    doubled = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    escaped = value
+    for char, written in ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(char), F.lit(written))
+    in_single = F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'"))
     return (F.when(value.isNull(), F.lit("None"))
-             .when(value.contains("'"), F.concat(F.lit('"'), doubled, F.lit('"')))
-             .otherwise(F.concat(F.lit("'"), value, F.lit("'"))))
+             .when(value.contains("'") & ~value.contains('"'), F.concat(F.lit('"'), escaped, F.lit('"')))
+             .otherwise(in_single))
 
 
 def list_to_text(values: Column) -> Column:
-    """``['a', 'b']`` rendered as ``'a', 'b'``; empty gives ''; NULL stays NULL."""
-    return F.array_join(F.transform(values, quote_text), ", ")
+    """``['a', 'b']`` rendered as ``'a', 'b'``; empty gives ''; NULL stays NULL.
+
+    Square brackets are removed everywhere, inside elements too.
+    """
+    return F.translate(F.array_join(F.transform(values, quote_text), ", "), "[]", "")
 
 
 def options_to_text(options: Column) -> Column:

@@ -28,6 +28,14 @@ def zone_wall(instant: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp_ntz"))
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one zone-less time to another; the session's time zone plays no part."""
+    gap = end - start
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    seconds = (part("DAY") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60 + part("SECOND")
+    return seconds.cast("double") / 3600
+
+
 def date_cell(d3: Column, f3: Column) -> Column:
     """D3 when non-empty, else F3, else the no-date marker (text kept exactly)."""
     return F.coalesce(F.nullif(d3, F.lit("")), F.nullif(f3, F.lit("")), F.lit(NO_DATE))

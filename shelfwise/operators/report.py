@@ -6,9 +6,11 @@ it is one row) and every other row is handled on its own, in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import run_folder
+
 KEY_MARKER = "wild"
 # Report headers of the four stock columns, each with its position field.
 STOCK_HEADERS = {
@@ -97,6 +99,22 @@ def drift(grid: DataFrame, position: DataFrame, key_marker: str = KEY_MARKER,
     return out.where(F.col("old_value") != F.col("new_value"))
 
 
+def numbered(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``row_idx``, their place from 0 in the order of the unique ``key``.
+
+    Ranges of the key are sorted and stored apart; only their row counts meet in one task.
+    """
+    path = run_folder(rows.sparkSession, "numbered")
+    (rows.repartitionByRange(key).sortWithinPartitions(key)
+         .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path))
+    stored = rows.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at") - F.shiftleft("_range", 33)
+    return stored.join(starts, "_range").withColumn("row_idx", place).drop("_at", "_range", "_start")
+
+
 def patch_by_position(grid: DataFrame, headers: list[str], values: DataFrame,
                       start_row: int = 2, header_row: int = 1) -> DataFrame:
     """Overwrite the named columns from ``start_row`` on with a value matrix.

@@ -65,7 +65,7 @@ def lead_times(registry: DataFrame, orders: DataFrame) -> DataFrame:
     counts = (orders.groupBy("account", "supply_id")
                     .agg(F.count_distinct("id").alias("orders"))
                     .withColumnRenamed("supply_id", "id"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("closed_at")) / F.lit(3_600_000_000.0)
+    hours = tm.hours_between(F.col("created_at"), F.col("closed_at"))
     return (registry.join(counts, ["id", "account"], "left")
                     .select("id", "account", "created_at", "closed_at", hours.alias("hours_open"),
                             F.coalesce(F.col("orders"), F.lit(0)).alias("orders")))

@@ -12,7 +12,7 @@ from shelfwise.operators import status_log as sl
 from shelfwise.operators import stock as ops
 from shelfwise.operators import tasks as task_ops
 from shelfwise.session import run_folder
-from shelfwise.sinks.report import export_grid
+from shelfwise.sinks.report import export_csv, export_grid
 from shelfwise.sources.tables import read_table
 
 
@@ -83,6 +83,11 @@ def stock_report_update(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return export_grid(patched, out_dir or run_folder(spark, "stock_report"))
 
 
+def stock_report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the updated stock spreadsheet as one CSV file in row order."""
+    return export_csv(stock_report_update(spark, tables_dir), out_dir or run_folder(spark, "stock_csv"))
+
+
 def report_stock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of the stock spreadsheet the next update would change."""
     grid = read_table(spark, tables_dir, "stock_report")
@@ -90,20 +95,13 @@ def report_stock_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_report_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the key and stock columns from row 2 with the stock position in code order.
-
-    The value matrix (one product per row, ordered by product code) is
-    numbered with ``zipWithIndex`` after a distributed sort.
-    """
+    """Rewrite the key and stock columns from row 2 with the stock position in code order."""
     grid = read_table(spark, tables_dir, "stock_report")
     pos = stock_position(spark, tables_dir).where(F.col("product_id").isNotNull())
     fields = ["product_id", *rp.STOCK_HEADERS.values()]
-    ordered = pos.orderBy("product_id").select(
-        F.array(*[F.col(f).cast("string") for f in fields]).alias("values"))
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (t[1], t[0]["values"])).toDF(
-        "row_idx bigint, values array<string>")
-    headers = ["Артикул WILD", *rp.STOCK_HEADERS]
-    return rp.patch_by_position(grid, headers, indexed)
+    values = rp.numbered(pos, "product_id").select(
+        "row_idx", F.array(*[F.col(f).cast("string") for f in fields]).alias("values"))
+    return rp.patch_by_position(grid, ["Артикул WILD", *rp.STOCK_HEADERS], values)
 
 
 # Expected results of the stock jobs as DuckDB SQL.

@@ -220,13 +220,15 @@ SELECT account, batch, CAST(idx // 1000 AS INTEGER) AS chunk_no, list(id ORDER B
   FROM assembly_tasks) x GROUP BY account, batch, idx // 1000
 """
 
-_QUOTE = """CASE WHEN {x} IS NULL THEN 'None'
-  WHEN contains({x}, '''') THEN '"' || replace({x}, '\\', '\\\\') || '"'
-  ELSE '''' || {x} || '''' END"""
+_ESCAPED = r"""replace(replace(replace(replace({x}, '\', '\\'), chr(10), '\n'), chr(13), '\r'), chr(9), '\t')"""
+_QUOTE = rf"""CASE WHEN {{x}} IS NULL THEN 'None'
+  WHEN contains({{x}}, '''') AND NOT contains({{x}}, '"') THEN '"' || {_ESCAPED} || '"'
+  ELSE '''' || replace({_ESCAPED}, '''', '\''') || '''' END"""
 
 
 def _list_text(col: str) -> str:
-    return f"array_to_string(list_transform({col}, lambda x: {_QUOTE.format(x='x')}), ', ')"
+    quoted = f"list_transform({col}, lambda x: {_QUOTE.format(x='x')})"
+    return f"translate(array_to_string({quoted}, ', '), '[]', '')"
 
 
 def _options_text(col: str) -> str:

@@ -7,8 +7,7 @@ workbook and a ``.sig`` signature.
 
 The archive and workbook codecs are small per-row helpers run inside
 ``mapInArrow`` tasks; Spark spreads the bundles over executors.  Members
-that cannot be read, or that would inflate past ``max_member_bytes``, become
-rows of an error output instead of failing the job.
+that cannot be read become rows of an error output instead of failing the job.
 """
 
 from __future__ import annotations
@@ -17,26 +16,32 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfwise.schemas import ddl_schema
+from shelfwise.session import run_folder
 
 BUNDLE_SCHEMA = "data struct<document:string>, account string, category string, landed_on date"
 MAX_MEMBER_BYTES = 256 * 1024 * 1024
 SHEET_SUFFIX = ".xlsx"
+PIECE_BYTES = 1 << 20
 OUTPUT_BATCH_ROWS = 10_000
+BUNDLE_PLACE = ["account", "category", "landed_on"]
 
 MEMBER_SCHEMA = ("account string, category string, landed_on date, document string, "
-                 "member string, content binary, error string")
+                 "member string, error string")
 ROWS_SCHEMA = ("account string, category string, landed_on date, document string, "
                "member string, row_no int, cells array<string>, error string")
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
+SHEET_TYPES = (pa.int32(), pa.list_(pa.string()))
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
@@ -50,64 +55,71 @@ def scan_document_bundles(spark: SparkSession, path: str) -> DataFrame:
 
 # ---- archive members -------------------------------------------------------
 
-def _members(archive: bytes, max_bytes: int):
-    """Yield (document, member, content, error) for every spreadsheet inside a bundle."""
+def _members(archive: bytes | None):
+    """(document, entry, inner ZIP, error) of every spreadsheet inside a bundle.
+
+    ``entry`` is None where the bundle or a whole document cannot be opened.
+    """
     try:
-        outer = zipfile.ZipFile(io.BytesIO(archive))
-        infos = outer.infolist()
+        outer = zipfile.ZipFile(io.BytesIO(archive or b""))
     except Exception as exc:
-        yield None, None, None, f"unreadable bundle: {exc}"
+        yield None, None, None, "missing bundle" if archive is None else f"unreadable bundle: {exc}"
         return
-    for info in infos:
+    for info in outer.infolist():
         if info.is_dir():
             continue
-        document = info.filename
-        if info.file_size > max_bytes:
-            yield document, None, None, f"oversized document: {info.file_size} bytes"
-            continue
         try:
             inner = zipfile.ZipFile(io.BytesIO(outer.read(info)))
-            inner_infos = inner.infolist()
         except Exception as exc:
-            yield document, None, None, f"unreadable document: {exc}"
+            yield info.filename, None, None, f"unreadable document: {exc}"
             continue
-        for member in inner_infos:
-            if not member.filename.endswith(SHEET_SUFFIX):
-                continue
-            if member.file_size > max_bytes:
-                yield document, member.filename, None, f"oversized member: {member.file_size} bytes"
-                continue
-            try:
-                yield document, member.filename, inner.read(member), None
-            except Exception as exc:
-                yield document, member.filename, None, f"unreadable member: {exc}"
+        for entry in inner.infolist():
+            if entry.filename.endswith(SHEET_SUFFIX):
+                yield info.filename, entry, inner, None
 
 
-def expand_archives(bundles: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
-    """One row per ``.xlsx`` member (exact lower-case suffix) of every act in each bundle."""
-    schema = ddl_schema(MEMBER_SCHEMA)
-    arrow_schema = pa.schema([
-        ("account", pa.string()), ("category", pa.string()), ("landed_on", pa.date32()),
-        ("document", pa.string()), ("member", pa.string()), ("content", pa.binary()),
-        ("error", pa.string())])
+def _fault(inner: zipfile.ZipFile, entry: zipfile.ZipInfo, max_bytes: int) -> str | None:
+    """Why a member cannot be used; it is read through in pieces, never held whole."""
+    if entry.file_size > max_bytes:
+        return f"oversized member: {entry.file_size} bytes"
+    try:
+        with inner.open(entry) as content:
+            while content.read(PIECE_BYTES):
+                pass
+    except Exception as exc:
+        return f"unreadable member: {exc}"
+
+
+def _per_bundle(bundles: DataFrame, ddl: str, found) -> DataFrame:
+    """Rows that ``found(archive)`` yields in batches, each with its bundle's place."""
+    schema = ddl_schema(ddl)
+    arrow_schema = to_arrow_schema(schema)
+    places = BUNDLE_PLACE + ["archive"]
 
     def run(batches):
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            out = {name: [] for name in arrow_schema.names}
-            for i, archive in enumerate(cols["archive"]):
-                found = _members(archive, max_member_bytes) if archive is not None else \
-                    iter([(None, None, None, "missing bundle")])
-                for document, member, content, error in found:
-                    for key in ("account", "category", "landed_on"):
-                        out[key].append(cols[key][i])
-                    out["document"].append(document)
-                    out["member"].append(member)
-                    out["content"].append(content)
-                    out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return bundles.select("account", "category", "landed_on", "archive").mapInArrow(run, schema)
+            for place in zip(*(batch.column(c) for c in places)):
+                *at, archive = (v.as_py() for v in place)
+                for columns in found(archive):
+                    size = len(columns[0])
+                    yield pa.RecordBatch.from_arrays(
+                        [values if isinstance(values, pa.Array) else pa.array(values, field.type) for values, field in
+                         zip([[v] * size for v in at] + columns, arrow_schema)], schema=arrow_schema)
+
+    return bundles.select(*places).mapInArrow(run, schema)
+
+
+def expand_archives(bundles: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+    """One row per ``.xlsx`` member (exact lower-case suffix) of every act in each bundle.
+
+    Members that cannot be read or would unpack to more than ``max_member_bytes`` carry an error.
+    """
+    def found(archive):
+        for document, entry, inner, error in _members(archive):
+            yield [[document], [entry and entry.filename],
+                   [error or _fault(inner, entry, max_member_bytes)]]
+
+    return _per_bundle(bundles, MEMBER_SCHEMA, found)
 
 
 # ---- workbook rows ---------------------------------------------------------
@@ -120,14 +132,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(node) -> str:
-    """Concatenated text runs of a string item, skipping phonetic runs."""
-    parts = []
-    for el in node.iter():
-        if el.tag == f"{{{_NS['m']}}}rPh":
-            continue
-        if el.tag == f"{{{_NS['m']}}}t" and el.text:
-            parts.append(el.text)
-    return "".join(parts)
+    """Text of a string item: its own and its runs', without phonetic hints."""
+    return "".join(t.text or "" for t in node.findall("m:t", _NS) + node.findall("m:r/m:t", _NS))
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -143,9 +149,9 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
 
 
 def read_first_sheet(content: bytes):
-    """Positional rows of a workbook's first sheet as text cells.
+    """Positional rows of a workbook's first sheet as text cells, read as a stream.
 
-    Returns ``[(row_no, cells)]`` for rows 1 up to the last row holding a
+    Yields ``(row_no, cells)`` for rows 1 up to the last row holding a
     cell; a blank row gives an empty list and gaps inside a row are None.
     Cell text is kept exactly (numbers as written, so long barcodes survive).
     """
@@ -155,8 +161,7 @@ def read_first_sheet(content: bytes):
     if "xl/sharedStrings.xml" in names:
         root = ET.fromstring(z.read("xl/sharedStrings.xml"))
         shared = [_text(si) for si in root.findall("m:si", _NS)]
-    rows = {}
-    row_seq = 0
+    row_seq = done = 0
     with z.open(_first_sheet_path(z)) as fh:
         for _, el in ET.iterparse(fh, events=("end",)):
             if el.tag != f"{{{_NS['m']}}}row":
@@ -180,55 +185,42 @@ def read_first_sheet(content: bytes):
                 if value is not None:
                     cells[col_seq] = value
             if cells:
-                width = max(cells)
-                rows[row_seq] = [cells.get(i) for i in range(1, width + 1)]
+                if row_seq <= done:
+                    raise ValueError(f"row {row_seq} comes after row {done}")
+                yield from ((n, []) for n in range(done + 1, row_seq))
+                yield row_seq, [cells.get(i) for i in range(1, max(cells) + 1)]
+                done = row_seq
             el.clear()
-    last = max(rows) if rows else 0
-    return [(n, rows.get(n, [])) for n in range(1, last + 1)]
 
 
-def extract_workbook_rows(members: DataFrame) -> DataFrame:
-    """Rows of the first sheet of every readable member; failures carry an error."""
-    schema = ddl_schema(ROWS_SCHEMA)
-    arrow_schema = pa.schema([
-        ("account", pa.string()), ("category", pa.string()), ("landed_on", pa.date32()),
-        ("document", pa.string()), ("member", pa.string()), ("row_no", pa.int32()),
-        ("cells", pa.list_(pa.string())), ("error", pa.string())])
+def extract_workbook_rows(bundles: DataFrame) -> DataFrame:
+    """Rows of the first sheet of every workbook in each bundle, whatever its size.
 
-    def run(batches):
-        for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            out = {name: [] for name in arrow_schema.names}
-
-            def emit(i, row_no, cells, error):
-                for key in ("account", "category", "landed_on", "document", "member"):
-                    out[key].append(cols[key][i])
-                out["row_no"].append(row_no)
-                out["cells"].append(cells)
-                out["error"].append(error)
-
-            for i, content in enumerate(cols["content"]):
-                if cols["error"][i] is not None or content is None:
-                    emit(i, None, None, cols["error"][i] or "missing member")
-                    continue
-                try:
-                    parsed = read_first_sheet(content)
-                except Exception as exc:
-                    emit(i, None, None, f"unreadable workbook: {exc}")
-                    continue
-                for row_no, cells in parsed:
-                    emit(i, row_no, cells, None)
-                    if len(out["row_no"]) >= OUTPUT_BATCH_ROWS:
-                        yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-                        out = {name: [] for name in arrow_schema.names}
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return members.select("account", "category", "landed_on", "document", "member", "content",
-                          "error").mapInArrow(run, schema)
+    A workbook that cannot be read to its end gives one row with an error and no others.
+    """
+    def found(archive):
+        for document, entry, inner, error in _members(archive):
+            member = entry and entry.filename
+            parts = []
+            try:
+                rows = read_first_sheet(inner.read(entry)) if entry else iter(())
+                while part := list(islice(rows, OUTPUT_BATCH_ROWS)):
+                    parts.append([pa.array(v, t) for v, t in zip(zip(*part), SHEET_TYPES)])
+            except Exception as exc:
+                error = f"unreadable workbook: {exc}"
+            if error:
+                yield [[document], [member], [None], [None], [error]]
+                continue
+            for row_no, cells in parts:
+                n = len(row_no)
+                yield [[document] * n, [member] * n, row_no, cells, [None] * n]
+
+    return _per_bundle(bundles, ROWS_SCHEMA, found)
 
 
 def split_errors(df: DataFrame):
-    """(good rows without the error column, error rows) of a member or row output."""
-    good = df.where(F.col("error").isNull()).drop("error")
-    bad = df.where(F.col("error").isNotNull())
-    return good, bad
+    """(good rows without the error column, error rows), both from one written run of ``df``."""
+    path = run_folder(df.sparkSession, "unpacked")
+    df.write.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.where(F.col("error").isNull()).drop("error"), written.where(F.col("error").isNotNull())

@@ -27,12 +27,12 @@ def canon(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple((canon(k), canon(v)) for k, v in value.items())
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(canon(v) for v in value)
     if isinstance(value, bytes):
         return value
     return value

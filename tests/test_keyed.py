@@ -137,7 +137,7 @@ def _zip(members):
 
 # A made-up workbook with inline strings (no shared-string table), for the test only.
 _SHEET = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-          '<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c><c r="C1" t="inlineStr"><is><t></t></is></c></row>'
+          '<row r="1"><c r="A1" t="inlineStr"><is><r><t>a</t></r><rPh><t>made-up hint</t></rPh></is></c><c r="C1" t="inlineStr"><is><t></t></is></c></row>'
           '<row r="3"><c r="B3"><v>4600000000001</v></c></row></sheetData></worksheet>')
 _WB = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
@@ -154,11 +154,12 @@ def test_archives_skip_signatures_and_route_bad_members_to_errors(spark):
     bundle = _zip({"act-income-1.zip": good, "act-income-2.zip": bad, "act-income-3.zip": b"junk"})
     df = spark.createDataFrame([("a", "act-income", None, bundle)],
                                "account string, category string, landed_on date, archive binary")
-    members = documents.expand_archives(df)
+    members = documents.expand_archives(df, max_member_bytes=len(book))
     names = sorted((r["document"], r["member"], r["error"] is None) for r in members.collect())
     assert names == [("act-income-1.zip", "d1.xlsx", True), ("act-income-2.zip", "d2.xlsx", True),
                      ("act-income-3.zip", None, False)]
-    rows, errors = documents.split_errors(documents.extract_workbook_rows(members))
+    assert documents.expand_archives(df, max_member_bytes=100).where("error LIKE 'oversized%'").count() == 1
+    rows, errors = documents.split_errors(documents.extract_workbook_rows(df))
     got = sorted((r["row_no"], list(r["cells"])) for r in rows.collect())
     assert got == [(1, ["a", None, ""]), (2, []), (3, [None, "4600000000001"])]
     assert {r["document"] for r in errors.collect()} == {"act-income-2.zip", "act-income-3.zip"}

@@ -1,9 +1,12 @@
+import csv
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import report as rp
 from shelfwise.operators import stock as ops
 from shelfwise.plans import stock as plan
+from shelfwise.sinks.report import export_csv
 from tests.compare import assert_same_bag
 
 CASES = [
@@ -110,10 +113,23 @@ def test_patch_by_position(spark):
         rp.patch_by_position(grid, ["missing"], values).collect()
 
 
-def test_patch_report_by_position_runs(spark, sf_small):
-    rows = plan.patch_report_by_position(spark, sf_small).collect()
-    n_pos = plan.stock_position(spark, sf_small).where("product_id IS NOT NULL").count()
-    assert len(rows) >= n_pos + 1
+def test_report_holds_the_position_in_code_order(spark, sf_small):
+    rows = {r["row_no"]: list(r["cells"]) for r in plan.patch_report_by_position(spark, sf_small).collect()}
+    spots = [rows[1].index(h) for h in ["Артикул WILD", *rp.STOCK_HEADERS]]
+    position = plan.stock_position(spark, sf_small).where("product_id IS NOT NULL").collect()
+    want = sorted([r["product_id"], *(str(r[f]) for f in rp.STOCK_HEADERS.values())] for r in position)
+    assert [[rows[n][i] for i in spots] for n in range(2, len(want) + 2)] == want
+
+
+def test_csv_reads_back_as_the_sheet(spark, tmp_path):
+    grid = [(1, ["код", 'a "b"', "c,d"]), (2, [" 007 ", None]), (3, []), (4, ["x\ny", "\\", "\r"])]
+    df = spark.createDataFrame(grid, "row_no bigint, cells array<string>").repartition(3)
+    records = export_csv(df, str(tmp_path / "csv")).orderBy("row_no").collect()
+    assert records[1]["record"] == " 007 ,,"
+    (file,) = (tmp_path / "csv").glob("part-*")
+    with file.open(encoding="utf-8", newline="") as text:
+        got = list(csv.reader(text))
+    assert got == [[c or "" for c in cells] + [""] * (3 - len(cells)) for _, cells in grid]
 
 
 def test_replenishment_rounds_need_up(spark):

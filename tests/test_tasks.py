@@ -1,5 +1,9 @@
 import pytest
 
+from pyspark.sql import functions as F
+
+from shelfwise.functions.text import list_to_text
+from shelfwise.plans import ledger
 from shelfwise.plans import tasks as plan
 from tests.compare import assert_same_bag, duck
 
@@ -23,6 +27,7 @@ CASES = [
     (plan.daily_orders_by_vendor, plan.DAILY_ORDERS_BY_VENDOR_SQL),
     (plan.cancellation_rate_by_vendor, plan.CANCELLATION_RATE_BY_VENDOR_SQL),
     (plan.late_arriving_tasks, plan.LATE_ARRIVING_TASKS_SQL),
+    (ledger.order_fulfilment_ledger, ledger.ORDER_FULFILMENT_LEDGER_SQL),
 ]
 
 
@@ -43,3 +48,10 @@ def test_approx_distinct_within_five_percent(spark, sf_mid):
     assert len(got) == len(exact)
     for code, n in exact:
         assert abs(got[code] - n) <= 0.05 * n
+
+
+def test_list_text_is_quoted_like_a_python_list(spark):
+    values = ["a", "it's", 'both \' and "', "back\\slash", "tab\t\r\n", "Склад", '"', None]
+    got = spark.createDataFrame([(values,)], "v array<string>").select(list_to_text(F.col("v"))).first()[0]
+    assert got == str(values)[1:-1]
+    assert spark.sql("SELECT array('a[1]') AS v").select(list_to_text(F.col("v"))).first()[0] == "'a1'"
