@@ -1,6 +1,6 @@
 """Quality rules for documents and for the hosts they come from.
 
-Every document is measured once. A host's failure rate of each rule is shrunk
+Every document is measured once, and goes if it fails a rule itself. A host's failure rate of each rule is shrunk
 towards all hosts' mean by a beta prior fitted to their spread, so a few bad
 documents do not condemn a small host; a host that still fails a rule in more
 than half of its documents takes its other documents with it.
@@ -8,18 +8,20 @@ than half of its documents takes its other documents with it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import SPACE_CLASS, let, saved, text_or_empty, words
 
-#: Rules of a document; the first two reject it whatever its host.
+#: Rules that ``base_failed`` reports.
 BASE_RULES = {
     "short": lambda min_words: F.col("n_words") < min_words,
     "repetitive": lambda _: 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
 }
-HOST_RULES = BASE_RULES | {
-    "symbols": lambda _: 4 * F.col("n_symbols") > F.col("word_chars"),
+RULES = BASE_RULES | {
+    "symbols": lambda _: 10 * F.col("n_symbols") > F.col("n_words"),
     "duplicate_lines": lambda _: 2 * F.col("n_dup_lines") > F.col("n_lines"),
 }
 
@@ -65,15 +67,15 @@ def rejected_hosts(measured: DataFrame, min_words: int = 50, max_rate: float = 0
     """The hosts whose shrunk failure rate of some rule is over ``max_rate``."""
     hosts = saved(measured.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"),
-        *(F.sum(rule(min_words).cast("long")).alias(name) for name, rule in HOST_RULES.items())),
+        *(F.sum(rule(min_words).cast("long")).alias(name) for name, rule in RULES.items())),
         "hosts")
     totals = hosts.agg(
         F.count("*").alias("hosts"), F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col("n").cast("double")).alias("squares"),
-        *(F.sum(name).alias(name) for name in HOST_RULES),
-        *(F.sum(F.col(name) * F.col(name) / F.col("n")).alias(f"{name}_2") for name in HOST_RULES)).first()
+        *(F.sum(name).alias(name) for name in RULES),
+        *(F.sum(F.col(name) * F.col(name) / F.col("n")).alias(f"{name}_2") for name in RULES)).first()
     bad = F.lit(False)
-    for name in HOST_RULES:
+    for name in RULES:
         mean = (totals[name] or 0) / (totals["n"] or 1)
         noise = mean * (1 - mean)
         spread = (totals[f"{name}_2"] or 0) - (totals["n"] or 0) * mean**2
@@ -86,10 +88,10 @@ def rejected_hosts(measured: DataFrame, min_words: int = 50, max_rate: float = 0
 
 def _judge(measured: DataFrame, min_words: int) -> DataFrame:
     rejected = rejected_hosts(measured, min_words).withColumn("host_rejected", F.lit(True))
-    failed = BASE_RULES["short"](min_words) | BASE_RULES["repetitive"](min_words)
-    return (measured.join(rejected, "host", "left").withColumn("base_failed", failed)
+    fails = lambda rules: reduce(Column.__or__, (rule(min_words) for rule in rules.values()))
+    return (measured.join(rejected, "host", "left").withColumn("base_failed", fails(BASE_RULES))
             .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected")))
+            .withColumn("kept", ~fails(RULES) & ~F.col("host_rejected")))
 
 
 def quality_report(docs: DataFrame, host: str = "source", min_words: int = 50) -> DataFrame:

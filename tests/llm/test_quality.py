@@ -28,7 +28,7 @@ def test_measures_match_brute_force(spark):
         got = (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
         assert got == expected(texts[r.doc_id])
         assert r.base_failed == (got[0] < 50 or 100 * got[4] > 50 * got[0])
-        assert r.kept == (not r.base_failed)
+        assert r.kept == (not r.base_failed and 10 * got[2] <= got[0] and 2 * got[3] <= r.n_lines)
 
 
 def test_a_bad_host_takes_its_documents_with_it(spark):
@@ -41,6 +41,12 @@ def test_a_bad_host_takes_its_documents_with_it(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(200), 2001, 2002}
 
 
+def test_a_cluttered_document_goes_and_its_host_stays(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, good, "host", "") for i in range(20)] + [(20, good.replace("w", "| w"), "host", "")]
+    assert {r.doc_id for r in keep_good(spark.createDataFrame(rows, SCHEMA)).collect()} == {*range(20)}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert quality_report(df).count() == keep_good(df).count() == 0
