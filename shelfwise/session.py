@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,11 +19,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "shelfwise",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """A session with AQE on and a UTC session zone (used by tests and local runs)."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with AQE on and a UTC session zone.
+
+    Without ``shuffle_partitions`` Spark's own setting holds, as a cluster needs.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -58,12 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -109,7 +109,7 @@ def test_patch_by_position(spark):
                                    "row_idx bigint, values array<string>")
     got = {r[0]: list(r[1]) for r in rp.patch_by_position(grid, ["c", "a"], values).collect()}
     assert got == {1: ["a", "b", "c"], 2: ["y", "2", "x"], 3: ["w", "5", "z"], 4: ["q", "", "p"]}
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="is not in row 1"):
         rp.patch_by_position(grid, ["missing"], values).collect()
 
 
