@@ -22,30 +22,62 @@ from shelfwise.llm.arrays import array_folder, joined, mapped, write_array
 from shelfwise.llm.common import text_or_empty
 
 LENGTH, GRAM = 100, 16
-#: Grams of a window; a longer run of windows with one smallest hash repeats that gram.
+#: Grams of a window.
 GRAMS = LENGTH - GRAM + 1
 #: Bytes of text scanned at once, bytes of the corpus to a cell, and bytes to a shard.
 BLOCK_BYTES, CELL_BYTES, SHARD_BYTES = 16_000_000, 6_000_000, 4_000_000
 
 
-def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Smallest hash, first window and window count of each run of windows that share it."""
-    if len(data) < LENGTH:
-        return (np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 2)
+def grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes at every position."""
     eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    least = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
-    least ^= eight[8:] + (least >> np.uint64(32))
-    least *= np.uint64(0xD6E8FEB86659FD93)
-    least ^= least >> np.uint64(32)
+    hashes = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= eight[8:] + (hashes >> np.uint64(32))
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _over_windows(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``pick`` over each ``GRAMS`` neighbouring values."""
     width = 1
     while width < GRAMS:
         step = min(width, GRAMS - width)
-        least = np.minimum(least[:-step], least[step:])
+        values = pick(values[:-step], values[step:])
         width += step
+    return values
+
+
+def runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest hash, first window and window count of each run of windows that share it."""
+    if len(data) < LENGTH:
+        return (np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 2)
+    least = _over_windows(np.minimum, grams(data))
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     return least[first], first, np.diff(np.append(first, len(least)))
 
 
+def smallest_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of every gram that is the smallest of some window, in text order.
+
+    A run whose smallest hash stands at two positions may repeat itself, and gives it twice.
+    """
+    if len(data) < LENGTH:
+        return np.empty(0, np.uint64)
+    hashes = grams(data)
+    edge = np.zeros(GRAMS - 1, np.uint64)
+    least = np.concatenate([edge, _over_windows(np.minimum, hashes), edge])
+    return hashes[_over_windows(np.maximum, least) == hashes]
+
+
+def may_repeat_itself(texts: list[bytes], keys: np.ndarray) -> np.ndarray:
+    """Whether the text's key, its smallest hash, stands at two positions or more."""
+    sizes = np.array([len(t) for t in texts])
+    hashes = grams(np.frombuffer(b"".join(texts), np.uint8))
+    found = hashes == np.repeat(keys, sizes)[:len(hashes)]
+    return np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64) > 1
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
@@ -64,8 +96,7 @@ def _ship_hashes(cells: int):
                 pa.array(own.astype(np.int32)),
                 pa.array([keys[cell == c].tobytes() for c in own], pa.binary())], ["cell", "keys"])
         for _, data in _texts(batches):
-            keys, _, windows = runs(data)
-            held += [keys, keys[windows > GRAMS]]  # a run that may repeat itself counts twice
+            held.append(smallest_hashes(data))
             size += len(data)
             if size > BLOCK_BYTES:
                 yield block()
@@ -266,7 +297,7 @@ def _find_removed(table: pa.Table) -> pa.Table:
     gone = [again]
     own = np.array(keys, np.uint64)
     _, same, sharing = np.unique(own, return_inverse=True, return_counts=True)
-    alone = (sharing[same] == 1) & (length < GRAMS + LENGTH)
+    alone = (sharing[same] == 1) & ~may_repeat_itself(texts, own)
     texts, docs, starts = [t for t, x in zip(texts, alone) if not x], docs[~alone], starts[~alone]
     if texts:
         text, offset, size = stretches(texts, own[~alone])

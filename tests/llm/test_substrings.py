@@ -59,3 +59,13 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, "y" * 40 + "z" * 80), (1, "y" * 40 + "z" * 80)], "doc_id long, text string")
     assert [r.n_removed for r in substrings.drop_repeated_strings(df).collect()] == [0, 0]
     assert substrings.drop_repeated_strings(df.limit(0)).count() == 0
+
+
+def test_short_periodic_texts(spark):
+    rnd = random.Random(9)
+    # Made up: texts of short periods that no other text holds.
+    docs = [(0, "a" * 101), (1, "b" * 184), (2, "Ating. " * 21), (3, "i" * 400)]
+    docs += [(n, ("".join(rnd.choices("cdefgh", k=n % 17 + 7)) * 30)[:n]) for n in range(101, 185)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
+           substrings.drop_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == expected(docs) and got[0][1] == 100
