@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from functools import cache
@@ -30,17 +31,22 @@ def write_array(folder: str, name: str, array: np.ndarray) -> str:
     return file
 
 
+def _map(path: str, dtype: str) -> np.ndarray:
+    """An empty file cannot be mapped and is an empty array."""
+    return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
+
+
 @cache
 def mapped(folder: str, file: str, dtype: str) -> np.ndarray:
     """The file mapped into memory; one in a remote store is copied here first."""
     store, path = pa.fs.FileSystem.from_uri(folder)
     if isinstance(store, pa.fs.LocalFileSystem):
-        return np.memmap(f"{path}/{file}", dtype, "r")
+        return _map(f"{path}/{file}", dtype)
     with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(f"{path}/{file}") as source:
         while part := source.read(1 << 24):
             copy.write(part)
         copy.flush()
-        return np.memmap(copy.name, dtype, "r")
+        return _map(copy.name, dtype)
 
 
 def joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:

@@ -69,3 +69,10 @@ def test_short_periodic_texts(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in
            substrings.drop_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert got == expected(docs) and got[0][1] == 100
+
+
+def test_texts_without_repeats_stay_whole(spark):
+    rnd = random.Random(8)
+    docs = [(i, "".join(rnd.choices("abcdefgh ", k=150 + i))) for i in range(5)]
+    got = substrings.drop_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept).decode() for r in got.collect()} == dict(docs)
