@@ -1,9 +1,10 @@
 """Documents that hold benchmark passages, found by shared character q-grams.
 
-Benchmark items are cut into overlapping pieces. A piece of m characters that
-occurs with at most e edits shares at least m + 1 - q - q * e of its q-grams with
-the document, on diagonals at most e apart. Hits are counted in overlapping bands
-of diagonals, and only bands that reach the bound are aligned.
+Any ``PIECE`` characters in a row of a benchmark item are a passage, wherever they
+start; a shorter item is one as a whole. A passage of m characters that occurs with
+at most e edits shares at least m + 1 - q - q * e of its q-grams with the document,
+on diagonals at most e apart. Hits are counted in overlapping bands of diagonals,
+and only passages that reach the bound there are aligned.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import text_or_empty
 
-Q, PIECE, STEP, EDIT_RATE = 10, 100, 50, 0.05
+Q, PIECE, EDIT_RATE = 10, 75, 0.05
 BAND = 8
 #: Items with fewer characters do not identify a source and are not looked for.
 MIN_CHARS = 30
@@ -49,38 +50,39 @@ def grams(chars: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Pieces:
-    """The pieces of a block of items and the sorted table of their q-grams."""
+class Items:
+    """A block of items and the sorted table of their q-grams."""
 
-    items: list[int]
+    ids: list[int]
     texts: list[np.ndarray]
+    longest: int
+    size: np.ndarray
     edits: np.ndarray
     needed: np.ndarray
     gram: np.ndarray
-    piece: np.ndarray
+    item: np.ndarray
     offset: np.ndarray
     maybe: np.ndarray
 
 
-def index(items: list[tuple[int, str]]) -> Pieces:
+def index(items: list[tuple[int, str]]) -> Items:
     ids, texts = [], []
     for item, text in items:
         chars = normal(text or "")
-        last = max(0, len(chars) - PIECE)
-        for start in sorted({*range(0, last, STEP), last}) if len(chars) >= MIN_CHARS else ():
+        if len(chars) >= MIN_CHARS:
             ids.append(item)
-            texts.append(chars[start:start + PIECE])
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+            texts.append(chars)
+    sizes = np.minimum(PIECE, np.array([len(t) for t in texts], dtype=np.int64))
     edits = (sizes * EDIT_RATE).astype(np.int64)
     each = [grams(t) for t in texts]
     gram = np.concatenate([*each, np.empty(0, dtype=np.uint64)])
     order = np.argsort(gram, kind="stable")
-    piece = np.repeat(np.arange(len(texts)), [len(g) for g in each])
+    item = np.repeat(np.arange(len(texts)), [len(g) for g in each])
     offset = np.concatenate([*(np.arange(len(g)) for g in each), np.empty(0, dtype=np.int64)])
     maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
     maybe[gram >> np.uint64(64 - FILTER_BITS)] = True
-    return Pieces(ids, texts, edits, sizes + 1 - Q - Q * edits, gram[order], piece[order],
-                  offset[order], maybe)
+    return Items(ids, texts, max(map(len, texts), default=0), sizes, edits, sizes + 1 - Q - Q * edits,
+                 gram[order], item[order], offset[order], maybe)
 
 
 def align(piece: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
@@ -96,7 +98,7 @@ def align(piece: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
-def search(text: str, known: Pieces) -> list[dict]:
+def search(text: str, known: Items) -> list[dict]:
     """One match for each benchmark item found in the text."""
     chars = normal(text)
     hashes = grams(chars)
@@ -106,23 +108,30 @@ def search(text: str, known: Pieces) -> list[dict]:
     low, high = (np.searchsorted(known.gram, hashes[at], side) for side in ("left", "right"))
     times = high - low
     entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-    piece, diagonal = known.piece[entry], np.repeat(at, times) - known.offset[entry]
-    band = diagonal // BAND + PIECE  # not negative
-    span = len(chars) // BAND + 2 * PIECE
-    keys, counts = np.unique(np.concatenate([piece * span + band, piece * span + band - 1]),
-                             return_counts=True)
+    item, offset = known.item[entry], known.offset[entry]
+    shift = known.longest // BAND + 2  # makes bands not negative
+    span = len(chars) // BAND + shift + 1
+    band = item * span + (np.repeat(at, times) - offset) // BAND + shift
+    hits = np.unique(np.concatenate([band, band - 1]) * known.longest + np.tile(offset, 2))
+    keys, first, counts = np.unique(hits // known.longest, return_index=True, return_counts=True)
     found: dict[int, dict] = {}
-    for key in keys[counts >= known.needed[keys // span]]:
-        p = int(key // span)
-        if known.items[p] in found:
+    for k in np.flatnonzero(counts >= known.needed[keys // span]):
+        i = int(keys[k] // span)
+        if known.ids[i] in found:
             continue
-        edits, first = int(known.edits[p]), (int(key % span) - PIECE) * BAND
-        start = max(0, first - edits)
-        stretch = chars[start:max(0, first + 2 * BAND + len(known.texts[p]) + edits)]
-        distance, end = align(known.texts[p], stretch)
-        if distance <= edits:
-            found[known.items[p]] = {"item_id": known.items[p], "edits": distance,
-                                     "start": start + max(0, end - len(known.texts[p]))}
+        size, edits, diagonal = int(known.size[i]), int(known.edits[i]), (int(keys[k] % span) - shift) * BAND
+        offsets = hits[first[k]:first[k] + counts[k]] % known.longest
+        starts = np.arange(len(known.texts[i]) - size + 1)
+        shared = np.searchsorted(offsets, starts + size - Q, "right") - np.searchsorted(offsets, starts)
+        best = np.argsort(-shared, kind="stable")
+        for start in best[shared[best] >= known.needed[i]].tolist():
+            begin = max(0, diagonal + start - edits)
+            stretch = chars[begin:max(0, diagonal + 2 * BAND + start + size + edits)]
+            distance, end = align(known.texts[i][start:start + size], stretch)
+            if distance <= edits:
+                found[known.ids[i]] = {"item_id": known.ids[i], "edits": distance,
+                                       "start": begin + max(0, end - size)}
+                break
     return list(found.values())
 
 
@@ -147,6 +156,7 @@ def _finder(items: DataFrame, text: Column) -> Column:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and item found in it: doc_id, item_id, start and edits.
 
+    Both describe the passage of the item that shares most with the document.
     ``start`` counts characters of the text after case folding and with white space
     runs as one space. Null texts hold nothing; repeated items and rows give a row
     each; other columns are not read. The benchmark is searched for block by block.

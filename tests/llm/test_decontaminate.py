@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from shelfwise.llm.decontaminate import align, benchmark_leaks, drop_leaks, normal
+from shelfwise.llm.decontaminate import align, benchmark_leaks, drop_leaks, index, normal, search
 
 
 def words(rnd, n):
@@ -39,6 +39,18 @@ def test_passages_with_few_edits_are_found(spark):
     assert benchmark_leaks(df, bench.limit(0)).count() == 0
 
 
+def test_quotes_are_found_wherever_they_start():
+    rnd = random.Random(12)
+    item = words(rnd, 60)[:300].strip()
+    known = index([(7, item)])
+    for start in range(len(item) - 77):
+        before, quote = words(rnd, 20) + "x", item[start:start + 77].strip()
+        found = search(f"{before}{quote}x{words(rnd, 20)}", known)
+        assert [(f["item_id"], f["edits"]) for f in found] == [(7, 0)]
+        assert 0 <= found[0]["start"] - len(before) <= 2
+        assert not search(f"{before}{quote[:54]}x{words(rnd, 20)}", known)
+
+
 def test_alignment_matches_brute_force():
     rnd = random.Random(6)
     for _ in range(60):
