@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm import (
     chat,
     decontaminate,
+    divergence,
+    lexical,
     line_dedup,
     mixing,
     ngram,
@@ -16,6 +18,7 @@ from shelfwise.llm import (
     sharding,
     simhash,
     substrings,
+    warc,
 )
 from shelfwise.llm.common import saved
 
@@ -99,3 +102,22 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal.KINDS),
                         F.sha2(text(F.col("base")), 256).alias("base_sha256"),
                         text(F.concat("base", "learned")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical.best_documents(_table(spark, tables_dir, "documents"),
+                                  _table(spark, tables_dir, "benchmark"), k=20)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's terms are from other sources' of its language, and its typical terms."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: size, digest and what they repeat."""
+    records = warc.read_archives(warc.write_archives(_table(spark, tables_dir, "pages")))
+    return records.select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of("refers_to").alias("refers_to"), "intact")
