@@ -218,3 +218,45 @@ def fbo_units(lines: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units"),
         F.count_distinct("box_barcode").alias("boxes"),
         F.count_distinct("document_number").alias("documents"))
+
+
+def matched_headers(headers: Column, expected: Column) -> Column:
+    """Pairs the expected headers with those found, closest first: (distance, wanted, found).
+
+    Positions count from 0. Headers pair if at most a third of the expected one's
+    characters would have to change; ties go to the earlier expected and found header.
+    """
+    def pairs_of(want: Column, i: Column) -> Column:
+        return F.transform(headers, lambda have, k: F.struct(
+            F.levenshtein(want, have).alias("distance"), i.alias("wanted"), k.alias("found"),
+            ((have != "") & (3 * F.levenshtein(want, have) <= F.length(want))).alias("near")))
+
+    near = F.array_sort(F.filter(F.flatten(F.transform(expected, pairs_of)), lambda p: p["near"]))
+    taken = lambda done, p: F.exists(done, lambda d: (d["wanted"] == p["wanted"]) | (d["found"] == p["found"]))
+    return F.aggregate(near, F.filter(near, lambda p: F.lit(False)),
+                       lambda done, p: F.when(taken(done, p), done).otherwise(F.array_append(done, p)))
+
+
+def header_changes(info: DataFrame) -> DataFrame:
+    """Each sheet's expected and found headers, paired where one may be the other renamed.
+
+    Headers without a partner keep a row of their own. Sheets share few forms, so
+    each distinct form is matched once.
+    """
+    wanted = {FBS_CATEGORY: FBS_COLUMNS, FBO_CATEGORY: FBO_COLUMNS}
+    form = F.coalesce(*(F.when(F.col("category") == c, F.array(*map(F.lit, names.values())))
+                        for c, names in wanted.items()))
+    forms = info.select("category", "headers").distinct().withColumn("expected", form)
+    pairs = forms.withColumn("pairs", matched_headers(F.col("headers"), F.col("expected")))
+    row = lambda want, found, distance: F.struct(
+        F.get("expected", want).alias("expected"), (found + 1).cast("int").alias("col_no"),
+        F.get("headers", found).alias("header"), distance.cast("int").alias("distance"))
+    none = F.lit(None).cast("int")
+    unpaired = lambda names, side: F.filter(F.sequence(F.lit(0), F.size(names) - 1), lambda i: ~F.exists(
+        "pairs", lambda p: p[side] == i) & (F.get(names, i) != ""))
+    rows = F.concat(F.transform("pairs", lambda p: row(p["wanted"], p["found"], p["distance"])),
+                    F.transform(unpaired("expected", "wanted"), lambda i: row(i, none, none)),
+                    F.when(F.size("headers") > 0, F.transform(unpaired("headers", "found"), lambda i: row(none, i, none)))
+                    .otherwise(F.array()))
+    matched = pairs.select("category", "headers", rows.alias("rows"))
+    return info.join(matched, ["category", "headers"]).select(*SHEET, F.inline("rows"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.times import zone_wall
+
 OPEN_STATUSES = ("NEW", "IN_TECHNICAL_SUPPLY")
 CLOSING_STATUSES = ("CLOSED", "CANCELLED")
 
@@ -181,3 +183,26 @@ def status_transitions(log: DataFrame, bucket: str = "minute") -> DataFrame:
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("order_id").alias("orders"))
+
+
+def waiting_orders(linked: DataFrame) -> DataFrame:
+    """One row per linked order now in state NEW, with the time since when."""
+    return linked.where(F.col("status") == "NEW").groupBy("order_id").agg(
+        F.max("created_at").alias("since"), F.min("local_vendor_code").alias("local_vendor_code"))
+
+
+def state_at(moments: DataFrame, log: DataFrame, at: str = "at") -> DataFrame:
+    """Adds to each row the state its order ``id`` had at the wall time (UTC) in column ``at``.
+
+    ``since`` is the order's last log time up to then; a time with several statuses
+    gives a row for each, an order without a log row yet keeps one with NULLs. The
+    rows of one time are first folded into one, so a single join and a partially
+    aggregated ``max`` find the state.
+    """
+    times = log.where("order_id IS NOT NULL AND created_at IS NOT NULL").groupBy(
+        "order_id", "created_at").agg(F.collect_set("status").alias("statuses"))
+    known = (F.col("id") == F.col("order_id")) & (zone_wall(F.col("created_at"), "UTC") <= F.col(at))
+    last = moments.join(times, known, "left").groupBy(*moments.columns).agg(
+        F.max(F.struct("created_at", "statuses")).alias("last"))
+    return last.select(*moments.columns, F.col("last.created_at").alias("since"),
+                       F.explode_outer("last.statuses").alias("status"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Reserve types of the reserve feed: seller-fulfilled and warehouse-fulfilled.
@@ -80,3 +80,25 @@ def stock_position(merged: DataFrame) -> DataFrame:
     n = F.col("new_count")
     return merged.select("product_id", "physical", (F.col("available") - n).alias("free"),
                          (F.col("reserve_fbs") + n).alias("reserve_fbs"), "reserve_fbo")
+
+
+def cover_orders(waiting: DataFrame, available: DataFrame, span: str = "hour") -> DataFrame:
+    """Which waiting orders the stock of their product code covers, first come first served.
+
+    ``waiting`` has one row per order with ``since`` and ``local_vendor_code``. Places in
+    a code's queue are counted per ``span`` of time first and then within it, so the
+    queue of a best-selling product is spread over many tasks.
+    """
+    code = "local_vendor_code"
+    timed = waiting.withColumn("_span", F.date_trunc(span, "since"))
+    earlier = Window.partitionBy(code).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    starts = timed.groupBy(code, "_span").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(code).alias("_code"), F.col("_span").alias("_at"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(code, "_span").orderBy("since", "order_id"))
+    placed = timed.withColumn("_place", within).join(
+        starts, F.col(code).eqNullSafe(F.col("_code")) & (F.col("_span") == F.col("_at")))
+    place, stock = F.col("_before") + F.col("_place"), F.coalesce("available", F.lit(0))
+    return placed.join(available, F.col(code) == F.col("product_id"), "left").select(
+        "order_id", code, "since", place.alias("place"), stock.alias("stock"),
+        (place <= stock).alias("covered"))

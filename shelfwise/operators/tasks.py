@@ -180,3 +180,30 @@ def approx_distinct_tasks(tasks: DataFrame, lg_size: int = 14) -> DataFrame:
     return (tasks.select(tx.local_vendor_code(F.col("article")).alias("local_vendor_code"), "id")
                  .groupBy("local_vendor_code")
                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_size)).cast("double").alias("approx_tasks")))
+
+
+def code_conflicts(tasks: DataFrame, article: DataFrame) -> DataFrame:
+    """Products whose code in the seller's article text is not the catalog's, with their tasks."""
+    seen = tasks.groupBy("nm_id", "article").agg(F.count_distinct("id").alias("tasks"))
+    catalog = article.select("nm_id", F.col("local_vendor_code").alias("catalog_code"),
+                             F.lit(True).alias("in_catalog"))
+    both = seen.join(catalog, "nm_id", "left").select(
+        "nm_id", "article", tx.local_vendor_code(F.col("article")).alias("text_code"), "catalog_code",
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "tasks")
+    return both.where(~F.col("text_code").eqNullSafe(F.col("catalog_code")))
+
+
+def bought_together(tasks: DataFrame) -> DataFrame:
+    """Pairs of product codes ordered in one basket, and how much more often than by chance."""
+    codes = tasks.select("order_uid", tx.local_vendor_code(F.col("article")).alias("code")).dropna().distinct()
+    each = codes.groupBy("code").agg(F.count(F.lit(1)).alias("baskets"))
+    a, b = codes.alias("a"), codes.alias("b")
+    pairs = a.join(b, (F.col("a.order_uid") == F.col("b.order_uid")) & (F.col("a.code") < F.col("b.code"))).groupBy(
+        F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).agg(F.count(F.lit(1)).alias("baskets"))
+    for side in ("a", "b"):
+        pairs = pairs.join(each.select(F.col("code").alias(f"code_{side}"),
+                                       F.col("baskets").alias(f"baskets_{side}")), f"code_{side}")
+    total = codes.agg(F.count_distinct("order_uid").alias("n"))
+    lift = F.col("baskets") * F.col("n") / (F.col("baskets_a") * F.col("baskets_b"))
+    return pairs.join(F.broadcast(total)).select(
+        "code_a", "code_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

@@ -43,6 +43,11 @@ def combine_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.header_rows(ops.sheet_info(_sheets(spark, tables_dir)))
 
 
+def act_header_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renamed, missing and new column headers of every landed act."""
+    return ops.header_changes(ops.sheet_info(_sheets(spark, tables_dir)))
+
+
 def bind_body_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every act data cell named by its combined header."""
     return ops.bind(_body(spark, tables_dir))

@@ -56,6 +56,14 @@ def stock_position(spark: SparkSession, tables_dir: str, reserving_statuses=("NE
     return ops.stock_position(merge_stock_sources(spark, tables_dir, reserving_statuses))
 
 
+def order_stock_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which waiting orders the main warehouse can still serve, first come first served."""
+    linked = sl.link_to_product(sl.latest_status(read_table(spark, tables_dir, "order_status_log")),
+                                read_table(spark, tables_dir, "task_articles"),
+                                read_table(spark, tables_dir, "article"))
+    return ops.cover_orders(sl.waiting_orders(linked), balances_by_product(spark, tables_dir))
+
+
 def stock_position_with_technical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock position where orders in technical supply are reserved too."""
     return stock_position(spark, tables_dir, ("NEW", "IN_TECHNICAL_SUPPLY"))
@@ -178,3 +186,21 @@ FROM stock_report r LEFT JOIN h ON true,
      range(1, greatest(coalesce(len(h.h), 0), len(r.cells)) + 1) t(i)
 WHERE r.row_no >= 2
 """
+
+ORDER_STOCK_COVER_SQL = """
+WITH latest AS (
+  SELECT order_id, max(created_at) AS created_at FROM order_status_log
+  WHERE order_id IS NOT NULL AND created_at IS NOT NULL GROUP BY order_id),
+waiting AS (
+  SELECT DISTINCT l.order_id, l.created_at AS since, a.local_vendor_code
+  FROM order_status_log l JOIN latest USING (order_id, created_at)
+  JOIN task_articles t ON t.task_id = l.order_id JOIN article a ON a.nm_id = t.article_id
+  WHERE l.status = 'NEW'),
+queue AS (
+  SELECT *, row_number() OVER (PARTITION BY local_vendor_code ORDER BY since, order_id) AS place FROM waiting),
+stock AS (
+  SELECT product_id, sum(available_quantity) AS stock FROM stock_balances WHERE warehouse_id = 1 GROUP BY product_id)
+SELECT order_id, local_vendor_code, since, place, CAST(coalesce(stock, 0) AS BIGINT) AS stock,
+       place <= coalesce(stock, 0) AS covered
+FROM queue LEFT JOIN stock ON product_id = local_vendor_code
+"""

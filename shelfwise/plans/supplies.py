@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import supplies as ops
+from shelfwise.operators.status_log import state_at
 from shelfwise.schemas import RE_SHIPMENTS, SUPPLIES_AND_ORDERS, SUPPLIES_DATA, SUPPLY_HISTORY
 from shelfwise.session import run_folder
 from shelfwise.sinks.keyed import TableStore, append, current, upsert
@@ -39,6 +41,16 @@ def registry_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.registry_load(read_table(spark, tables_dir, "supplies")).drop("batch")
 
 
+def order_state_at_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state every shipped order had in the seller's log when its supply was scanned."""
+    scans = registry_view(spark, tables_dir).where("scan_dt IS NOT NULL").select(
+        "account", F.col("id").alias("supply_id"), F.col("scan_dt").alias("scanned_at"))
+    shipped = read_table(spark, tables_dir, "supply_orders").select("account", "supply_id", "id").distinct()
+    found = state_at(shipped.join(scans, ["account", "supply_id"]),
+                     read_table(spark, tables_dir, "order_status_log"), at="scanned_at")
+    return found.select("account", "supply_id", "id", "status", "scanned_at", "since")
+
+
 def recent_supplies(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                     days: int = 11) -> DataFrame:
     """Supplies created within the look-back period (strictly after its first midnight)."""
@@ -219,3 +231,17 @@ WHERE rn = 1
 
 
 SUPPLY_CONTENTS_SQL = _contents_sql()
+
+ORDER_STATE_AT_SCAN_SQL = f"""
+WITH shipped AS (
+  SELECT DISTINCT o.account, o.supply_id, o.id, r.scan_dt AS scanned_at
+  FROM supply_orders o JOIN ({SUPPLIES_REGISTRY_SQL}) r ON r.account = o.account AND r.id = o.supply_id
+  WHERE r.scan_dt IS NOT NULL),
+last AS (
+  SELECT s.account, s.supply_id, s.id, s.scanned_at, max(l.created_at) AS since
+  FROM shipped s LEFT JOIN order_status_log l
+    ON l.order_id = s.id AND CAST(l.created_at AS TIMESTAMP) <= s.scanned_at
+  GROUP BY ALL)
+SELECT DISTINCT a.account, a.supply_id, a.id, l.status, a.scanned_at, a.since
+FROM last a LEFT JOIN order_status_log l ON l.order_id = a.id AND l.created_at = a.since
+"""

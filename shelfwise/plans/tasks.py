@@ -10,6 +10,8 @@ from shelfwise.functions import text as tx
 from shelfwise.functions import times as tm
 from shelfwise.operators import tasks as ops
 from shelfwise.operators.landings import duplicate_landings
+from shelfwise.operators.landings import open_field_types as landed_field_types
+from shelfwise.operators.keyed import null_safe_equal
 from shelfwise.schemas import STATUS_MODEL
 from shelfwise.session import run_folder
 from shelfwise.sinks.keyed import TableStore, current, newest_rows, upsert
@@ -104,9 +106,28 @@ def batch_ids(spark: SparkSession, tables_dir: str, size: int = 1000) -> DataFra
 
 def preview_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five smallest state keys of the history with their ruble prices."""
-    model = status_model_view(spark, tables_dir)
-    return (model.orderBy(*[F.col(c).asc_nulls_first() for c in ops.STATE_KEY]).limit(5)
-                 .select(*ops.STATE_KEY, "nm_id", "price", "converted_price", "scan_price"))
+    joined = ops.drop_cancelled_waiting(ops.drop_missing_status(_joined(spark, tables_dir)))
+    # Only the states of five keys are rendered and compared, not the whole history.
+    first = (joined.select(*ops.STATE_KEY).distinct()
+             .orderBy(*[F.col(c).asc_nulls_first() for c in ops.STATE_KEY]).limit(5))
+    rows = joined.join(F.broadcast(first), null_safe_equal(joined, first, ops.STATE_KEY), "left_semi")
+    return newest_rows(ops.status_model_rows(rows), STATUS_MODEL).select(
+        *ops.STATE_KEY, "nm_id", "price", "converted_price", "scan_price")
+
+
+def product_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose orders and stock run under different codes, with the tasks affected."""
+    return ops.code_conflicts(_tasks(spark, tables_dir), read_table(spark, tables_dir, "article"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often product codes share a basket, against chance."""
+    return ops.bought_together(_tasks(spark, tables_dir))
+
+
+def open_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of the undeclared parts of landed tasks, per run."""
+    return landed_field_types(_tasks(spark, tables_dir))
 
 
 def _distinct_landings(spark, tables_dir):
@@ -339,3 +360,27 @@ SELECT f.id, f.account, f.first_batch, f.created_at, w.watermark,
        (epoch_us(w.watermark) - epoch_us(f.created_at)) / 3600000000.0 AS lag_hours
 FROM f JOIN w ON f.id = w.id WHERE f.created_at < w.watermark
 """
+
+PRODUCT_CODE_CONFLICTS_SQL = f"""
+WITH seen AS (
+  SELECT nm_id, article, {_CODE} AS text_code,
+         count(DISTINCT id) AS tasks
+  FROM assembly_tasks GROUP BY nm_id, article)
+SELECT s.nm_id, s.article, s.text_code, a.local_vendor_code AS catalog_code,
+       a.nm_id IS NOT NULL AS in_catalog, s.tasks
+FROM seen s LEFT JOIN article a ON a.nm_id = s.nm_id
+WHERE s.text_code IS DISTINCT FROM a.local_vendor_code
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH codes AS (
+  SELECT DISTINCT order_uid, {_CODE} AS code FROM assembly_tasks
+  WHERE order_uid IS NOT NULL AND {_CODE} IS NOT NULL),
+each AS (SELECT code, count(*) AS n FROM codes GROUP BY code)
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS baskets, any_value(x.n) AS baskets_a,
+       any_value(y.n) AS baskets_b,
+       count(*) * (SELECT count(DISTINCT order_uid) FROM codes) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM codes a JOIN codes b ON a.order_uid = b.order_uid AND a.code < b.code
+JOIN each x ON x.code = a.code JOIN each y ON y.code = b.code
+GROUP BY a.code, b.code
+"""

@@ -162,3 +162,12 @@ ACCEPTANCE_FBO = TableSpec(
     keys=("vendor_code", "box_barcode", "document_number", "shk_id"),
     version="load_day",
 )
+
+ACT_CHECKS = TableSpec(
+    "act_checks",
+    _cols("""account string; document string; document_number string; lines bigint; orders bigint;
+    stickers bigint; units bigint"""),
+    keys=("account", "document", "document_number"),
+    version="load_no",
+    ties="greatest",
+)

@@ -79,6 +79,10 @@ class TableStore:
         p, fs = self._fs(path)
         return fs.exists(p)
 
+    def create_folder(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def _generations(self, name: str, below: str = "") -> list[tuple[int, str]]:
         """(generation, path) of everything that matches ``below`` in the table's generations."""
         pattern, fs = self._fs(f"{self.root}/{name}/v*{below}")
@@ -153,11 +157,9 @@ def compact(store: TableStore, spec: TableSpec) -> None:
 
 
 def append(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Plain insert for keyless tables: the new rows are added as a new file set."""
-    new = conform(rows, spec)
-    target = f"{store.root}/{spec.name}"
-    new.write.mode("append").parquet(target)
-    return store.spark.read.parquet(target)
+    """Plain insert for keyless tables: the new rows are one load, read once it is finished."""
+    store.add(spec.name, conform(rows, spec))
+    return store.read(spec.name)
 
 
 def refresh(store: TableStore, name: str, query: DataFrame) -> DataFrame:

@@ -109,6 +109,35 @@ def _per_bundle(bundles: DataFrame, ddl: str, found) -> DataFrame:
     return bundles.select(*places).mapInArrow(run, schema)
 
 
+def one_per_document(bundles: DataFrame) -> DataFrame:
+    """Each bundle as one small bundle for every act in it, dealt evenly over all tasks.
+
+    One archive of thousands of acts is thus unpacked by the whole cluster. Bundles and
+    acts that cannot be read are passed on, for their errors to be reported.
+    """
+    def cut(archive):
+        try:
+            outer = zipfile.ZipFile(io.BytesIO(archive or b""))
+        except Exception:
+            yield [[archive]]
+            return
+        for info in outer.infolist():
+            if info.is_dir():
+                continue
+            try:
+                content = outer.read(info)
+            except Exception:
+                content = b""
+            alone = io.BytesIO()
+            with zipfile.ZipFile(alone, "w") as single:
+                single.writestr(info.filename, content)
+            yield [[alone.getvalue()]]
+
+    spread = bundles.sparkSession.sparkContext.defaultParallelism
+    return _per_bundle(bundles, "account string, category string, landed_on date, archive binary",
+                       cut).repartition(spread)
+
+
 def expand_archives(bundles: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
     """One row per ``.xlsx`` member (exact lower-case suffix) of every act in each bundle.
 

@@ -17,6 +17,7 @@ CASES = [
     (plan.stock_position, plan.STOCK_POSITION_SQL),
     (plan.stock_position_with_technical, plan.STOCK_POSITION_WITH_TECHNICAL_SQL),
     (plan.scan_report_grid, plan.SCAN_REPORT_GRID_SQL),
+    (plan.order_stock_cover, plan.ORDER_STOCK_COVER_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (plan.reshipment_rate_by_supply, plan.RESHIPMENT_RATE_BY_SUPPLY_SQL),
     (plan.supply_change_log, plan.SUPPLY_CHANGE_LOG_SQL),
     (plan.supply_contents, plan.SUPPLY_CONTENTS_SQL),
+    (plan.order_state_at_scan, plan.ORDER_STATE_AT_SCAN_SQL),
 ]
 
 

@@ -28,6 +28,8 @@ CASES = [
     (plan.cancellation_rate_by_vendor, plan.CANCELLATION_RATE_BY_VENDOR_SQL),
     (plan.late_arriving_tasks, plan.LATE_ARRIVING_TASKS_SQL),
     (ledger.order_fulfilment_ledger, ledger.ORDER_FULFILMENT_LEDGER_SQL),
+    (plan.product_code_conflicts, plan.PRODUCT_CODE_CONFLICTS_SQL),
+    (plan.products_bought_together, plan.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
