@@ -45,7 +45,7 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The messages of each tree's best root-to-leaf paths: tree, leaf, message, back.
 
     A path's rank is its total score, then the smaller leaf; ``back`` counts from
-    the leaf. A message whose parent is missing is a root. Messages in a circle of
+    the leaf. ``tree`` has no nulls. A message whose parent is missing is a root. Messages in a circle of
     replies, or below one, have no root and belong to no path.
     """
     reach = saved(messages.select("tree", "message", F.col("parent").alias("above"),
@@ -83,8 +83,11 @@ def format_branches(messages: DataFrame, per_tree: int = 1,
 
     ``messages`` has tree, message, parent, role, text and score; other columns are
     not read. The spans (start from 0, length; code points) cover the texts of
-    ``learn_role``. Null roles and texts are written as empty ones.
+    ``learn_role``. Null roles and texts are written as empty ones; messages without a
+    ``tree`` form one tree together.
     """
+    # A struct is never null itself, so that joins also match the tree without a name.
+    messages = messages.select(F.struct("tree").alias("tree"), "message", "parent", "role", "text", "score")
     turns = (branches(messages, per_tree).join(messages, ["tree", "message"])
              .select("tree", "leaf", "back",
                      F.coalesce("role", F.lit("")).alias("role"),
@@ -101,7 +104,7 @@ def format_branches(messages: DataFrame, per_tree: int = 1,
         F.array_sort(F.collect_list(F.struct("start", F.concat("head", "body").alias("turn"))))
         .alias("turns"),
         F.array_sort(F.collect_list(F.when(F.col("role") == learn_role, span))).alias("loss_spans"))
-        .select("tree", "leaf",
+        .select("tree.tree", "leaf",
                 F.concat(F.array_join("turns.turn", END), F.lit(END)).alias("formatted"),
                 "loss_spans"))
 

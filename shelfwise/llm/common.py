@@ -16,14 +16,14 @@ SPACE_CLASS = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Cuts the lineage, so that losing an executor repeats no earlier work, and
-    gives later joins a measured size.
+    gives later joins a measured size. ``options`` are those of Spark's Parquet writer.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,7 +4,8 @@ Any ``PIECE`` characters in a row of a benchmark item are a passage, wherever th
 start; a shorter item is one as a whole. A passage of m characters that occurs with
 at most e edits shares at least m + 1 - q - q * e of its q-grams with the document,
 on diagonals at most e apart. Hits are counted in overlapping bands of diagonals,
-and only passages that reach the bound there are aligned.
+and only passages that reach the bound there are aligned. Items of fewer than ``Q``
+characters say nothing about where a text comes from and are not looked for.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from shelfwise.llm.common import text_or_empty
 
 Q, PIECE, EDIT_RATE = 10, 75, 0.05
 BAND = 8
-#: Items with fewer characters do not identify a source and are not looked for.
-MIN_CHARS = 30
+#: Shorter items must occur exactly and as whole words, since chance phrases come close to them.
+WHOLE_CHARS = 30
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARS = 20_000_000
 FILTER_BITS = 22
@@ -69,11 +70,11 @@ def index(items: list[tuple[int, str]]) -> Items:
     ids, texts = [], []
     for item, text in items:
         chars = normal(text or "")
-        if len(chars) >= MIN_CHARS:
+        if len(chars) >= Q:
             ids.append(item)
             texts.append(chars)
     sizes = np.minimum(PIECE, np.array([len(t) for t in texts], dtype=np.int64))
-    edits = (sizes * EDIT_RATE).astype(np.int64)
+    edits = np.where(sizes < WHOLE_CHARS, 0, sizes * EDIT_RATE).astype(np.int64)
     each = [grams(t) for t in texts]
     gram = np.concatenate([*each, np.empty(0, dtype=np.uint64)])
     order = np.argsort(gram, kind="stable")
@@ -98,6 +99,12 @@ def align(piece: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def whole_words(chars: np.ndarray, start: int, end: int) -> bool:
+    """Whether the stretch neither begins nor ends inside a word."""
+    inside = lambda k: 0 < k < len(chars) and all(chr(c).isalnum() for c in chars[k - 1:k + 1])
+    return not inside(start) and not inside(end)
+
+
 def search(text: str, known: Items) -> list[dict]:
     """One match for each benchmark item found in the text."""
     chars = normal(text)
@@ -128,7 +135,7 @@ def search(text: str, known: Items) -> list[dict]:
             begin = max(0, diagonal + start - edits)
             stretch = chars[begin:max(0, diagonal + 2 * BAND + start + size + edits)]
             distance, end = align(known.texts[i][start:start + size], stretch)
-            if distance <= edits:
+            if distance <= edits and (size >= WHOLE_CHARS or whole_words(chars, begin + end - size, begin + end)):
                 found[known.ids[i]] = {"item_id": known.ids[i], "edits": distance,
                                        "start": begin + max(0, end - size)}
                 break

@@ -1,9 +1,11 @@
 """Quality rules for documents and for the hosts they come from.
 
-Every document is measured once, and goes if it fails a rule itself. A host's failure rate of each rule is shrunk
-towards all hosts' mean by a beta prior fitted to their spread, so a few bad
-documents do not condemn a small host; a host that still fails a rule in more
-than half of its documents takes its other documents with it.
+Every document is measured once. A host's failure rate of each rule is shrunk towards
+all hosts' mean by a beta prior fitted to their spread, so a few bad documents do not
+condemn a small host. The rate then weighs in each document's own verdict: what is
+allowed on an average host is too much on a poor one, and a little more passes on a
+clean one. A host that fails a rule in more than half of its documents takes all of
+them with it.
 """
 
 from __future__ import annotations
@@ -20,10 +22,13 @@ BASE_RULES = {
     "short": lambda min_words: F.col("n_words") < min_words,
     "repetitive": lambda _: 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
 }
-RULES = BASE_RULES | {
-    "symbols": lambda _: 10 * F.col("n_symbols") > F.col("n_words"),
-    "duplicate_lines": lambda _: 2 * F.col("n_dup_lines") > F.col("n_lines"),
+#: How much of what a rule allows on an average host a document has; it fails above 1.
+LEVELS = {
+    "symbols": lambda: F.try_divide(10 * F.col("n_symbols"), F.col("n_words")),
+    "duplicate_lines": lambda: F.try_divide(2 * F.col("n_dup_lines"), F.col("n_lines")),
 }
+RULES = BASE_RULES | {name: lambda _, level=level: F.coalesce(level(), F.lit(0)) > 1
+                      for name, level in LEVELS.items()}
 
 
 def repeated_window_words(tokens: Column) -> Column:
@@ -63,8 +68,8 @@ def measures(text: Column) -> dict[str, Column]:
     }.items()}
 
 
-def rejected_hosts(measured: DataFrame, min_words: int = 50, max_rate: float = 0.5) -> DataFrame:
-    """The hosts whose shrunk failure rate of some rule is over ``max_rate``."""
+def host_rates(measured: DataFrame, min_words: int = 50) -> tuple[DataFrame, dict[str, float]]:
+    """Every host's shrunk failure rate of each rule, and the mean rates of all documents."""
     hosts = saved(measured.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"),
         *(F.sum(rule(min_words).cast("long")).alias(name) for name, rule in RULES.items())),
@@ -74,30 +79,34 @@ def rejected_hosts(measured: DataFrame, min_words: int = 50, max_rate: float = 0
         F.sum(F.col("n") * F.col("n").cast("double")).alias("squares"),
         *(F.sum(name).alias(name) for name in RULES),
         *(F.sum(F.col(name) * F.col(name) / F.col("n")).alias(f"{name}_2") for name in RULES)).first()
-    bad = F.lit(False)
+    rates, means = [], {}
     for name in RULES:
-        mean = (totals[name] or 0) / (totals["n"] or 1)
+        mean = means[name] = (totals[name] or 0) / (totals["n"] or 1)
         noise = mean * (1 - mean)
         spread = (totals[f"{name}_2"] or 0) - (totals["n"] or 0) * mean**2
         free = (totals["n"] or 0) - (totals["squares"] or 0) / (totals["n"] or 1) - (totals["hosts"] - 1)
         alike = (spread - (totals["hosts"] - 1) * noise) / (noise * free) if noise * free > 0 else 0
         strength = 1 / min(max(alike, 1e-3), 0.999) - 1  # the prior counts as so many documents
-        bad = bad | ((F.col(name) + mean * strength) / (F.col("n") + strength) > max_rate)
-    return saved(hosts.where(bad).select("host"), "rejected-hosts")
+        rates.append(((F.col(name) + mean * strength) / (F.col("n") + strength)).alias(name))
+    return saved(hosts.select("host", F.struct(*rates).alias("rates")), "host-rates"), means
 
 
-def _judge(measured: DataFrame, min_words: int) -> DataFrame:
-    rejected = rejected_hosts(measured, min_words).withColumn("host_rejected", F.lit(True))
-    fails = lambda rules: reduce(Column.__or__, (rule(min_words) for rule in rules.values()))
-    return (measured.join(rejected, "host", "left").withColumn("base_failed", fails(BASE_RULES))
-            .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
-            .withColumn("kept", ~fails(RULES) & ~F.col("host_rejected")))
+def _judge(measured: DataFrame, min_words: int, max_rate: float = 0.5) -> DataFrame:
+    hosts, means = host_rates(measured, min_words)
+    any_of = lambda tests: reduce(Column.__or__, tests)
+    rate = lambda name: F.coalesce(F.col("rates")[name], F.lit(means[name]))
+    poor = any_of(rate(name) > max_rate for name in RULES) & F.col("rates").isNotNull()
+    over = any_of(F.coalesce(level(), F.lit(0)) * (1 + rate(name)) > 1 + means[name] for name, level in LEVELS.items())
+    return (measured.join(hosts, "host", "left")
+            .withColumn("base_failed", any_of(rule(min_words) for rule in BASE_RULES.values()))
+            .withColumn("host_rejected", poor)
+            .withColumn("kept", ~F.col("base_failed") & ~over & ~poor).drop("rates"))
 
 
 def quality_report(docs: DataFrame, host: str = "source", min_words: int = 50) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``host_rejected`` and ``kept``.
 
-    Documents without a host are judged alone. Repeated rows are judged alike.
+    Documents without a host are judged as on an average one. Repeated rows are judged alike.
     """
     return _judge(saved(docs.select("doc_id", F.col(host).alias("host"),
                                     text_or_empty().alias("text"))

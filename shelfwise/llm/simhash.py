@@ -71,6 +71,17 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                   & (first == F.col("a.choice"))).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Adds to each row with ``doc_id`` and ``fp`` its ``component_id`` and ``root``, the group's own fingerprint."""
+    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
+    roots = components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fp")
+    rooted = saved(distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")),
+                   "simhash-roots")
+    classes = saved(rooted.select("fp", "root").join(
+        rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root"), "simhash-classes")
+    return prints.join(classes, "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per document: ``doc_id``, ``fp`` and ``component_id``.
 
@@ -79,21 +90,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     any other. Repeated rows get the same result each; other columns are not read.
     """
     prints = saved(docs.select("doc_id", fingerprints(text_or_empty(), shingle).alias("fp")), "simhash")
-    distinct = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "simhash-distinct")
-    roots = components(close_pairs(distinct, max_bits)).withColumnRenamed("node", "fp")
-    rooted = saved(distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")),
-                   "simhash-roots")
-    classes = saved(rooted.select("fp", "root").join(
-        rooted.groupBy("root").agg(F.min("first_doc").alias("component_id")), "root")
-        .select("fp", "component_id"), "simhash-classes")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(prints, max_bits).select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents with the smallest ``doc_id`` of each group, one row each.
+    """One row of each group of near copies: that with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` cannot be told apart from others and stay.
+    Rows are told apart by themselves, not by their ids: different texts under one
+    ``doc_id``, or without any, are each kept unless they are copies. A row without an
+    id stays only if no copy has one; of equal ids in a group, any one row stays.
     """
-    found = near_duplicates(docs, shingle, max_bits)
-    copies = saved(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # Stored, so that every later read sees the same row numbers.
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "documents")
+    prints = saved(rows.select("row", "doc.doc_id", fingerprints(text_or_empty("doc.text"), shingle).alias("fp")),
+                   "simhash")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = _grouped(prints, max_bits).groupBy("root").agg(F.min(order)["row"].alias("row"))
+    return rows.join(saved(first.select("row"), "firsts"), "row", "left_semi").select("doc.*")

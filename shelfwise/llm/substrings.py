@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import array_folder, joined, mapped, write_array
-from shelfwise.llm.common import text_or_empty
+from shelfwise.llm.common import saved, text_or_empty
 
 LENGTH, GRAM = 100, 16
 #: Grams of a window.
@@ -347,17 +347,35 @@ def _cut(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, doc, text): ``doc`` is the document's place in the order of ids, its own for each text.
+
+    Usually that is ``doc_id`` itself. Only where different texts share an id, or have
+    none, are all documents numbered anew, by id and then by a hash of the text.
+    """
+    texts = docs.select("doc_id", F.col("doc_id").cast("long").alias("doc"), text_or_empty().alias("text"))
+    keys = texts.select("doc", F.xxhash64("text").alias("hash"))
+    shared = keys.groupBy("doc").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    if shared.where("doc IS NULL OR low != high").isEmpty():
+        return texts
+    # Rows are sorted over all partitions, whose numbers these ids begin with.
+    places = saved(keys.distinct().orderBy("doc", "hash").select(
+        F.col("doc").alias("id"), "hash", F.monotonically_increasing_id().alias("place")), "document-places")
+    return texts.join(places, F.col("doc").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))).select(
+        "doc_id", F.col("place").alias("doc"), "text")
+
+
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes.
 
     Every byte covered by a string of ``LENGTH`` bytes that also starts earlier, in a
     smaller ``doc_id`` or before in the same text, is removed. Null text is empty; a
-    null ``doc_id`` is the smallest; repeated rows are one document and get the same
-    result each. Other columns are not read.
+    null ``doc_id`` is the smallest. Different texts under one id are documents of their
+    own, in a fixed order; repeated rows are one document and get the same result each.
+    Other columns are not read.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-2**63)).cast("long").alias("doc"),
-                        text_or_empty().alias("text"))
+    texts = _numbered(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells, folder = 1 + size // CELL_BYTES, array_folder(spark, "repeated-grams")
     plain = texts.select("doc", "text")

@@ -81,7 +81,7 @@ def write_archives(pages: DataFrame) -> DataFrame:
     rows = saved(pages.select(
         F.monotonically_increasing_id().alias("row"), "page_id", "url",
         text_or_empty("html").cast("binary").alias("payload"))
-        .withColumn("sha1", F.unhex(F.sha1("payload"))), "records")
+        .withColumn("sha1", F.unhex(F.sha1("payload"))), "records", compression="zstd")
     row = F.struct("page_id", "row", "url")
     shared = (rows.groupBy("sha1").agg(F.max(row).alias("original"), F.count("*").alias("copies"))
               .where("copies > 1").drop("copies"))

@@ -17,13 +17,15 @@ def test_conversations_read_back(spark):
               rnd.choice([None, "".join(rnd.choices(parts, k=rnd.randint(0, 9)))]))
              for c in range(40) for t in range(rnd.randint(1, 9))]
     turns += [(99, t, "assistant", "again") for t in (1, 1, 2)] + [(98, None, "user", "a" * 200000)]
+    turns += [(None, t, "user", f"no name {t}") for t in range(5)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    out = chat.format_branches(saved(chat.linear_messages(df), "t"))
+    messages = chat.linear_messages(df).withColumns({"leaf": F.lit(1), "back": F.lit("x")})
+    out = chat.format_branches(saved(messages, "t"))
     got = {r.tree: (r.turns, r.loss) for r in out.select(
         "tree", chat.read_turns(F.col("formatted")).alias("turns"),
         chat.read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()}
     want = defaultdict(list)
-    for c, t, role, text in sorted(turns, key=lambda r: (r[0], r[1] or 0)):
+    for c, t, role, text in sorted(turns, key=lambda r: (r[0] or 0, r[1] or 0)):
         want[c].append((role or "", text or ""))
     assert {c: [tuple(t) for t in x[0]] for c, x in got.items()} == want
     assert {c: x[1] for c, x in got.items()} == {

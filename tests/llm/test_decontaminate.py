@@ -51,6 +51,16 @@ def test_quotes_are_found_wherever_they_start():
         assert not search(f"{before}{quote[:54]}x{words(rnd, 20)}", known)
 
 
+def test_short_items_are_found_as_whole_words():
+    known = index([(1, "Who wrote the red book?"), (2, "a long word"), (3, "tiny")])
+    found = lambda text: sorted(f["item_id"] for f in search(text, known))
+    assert found("So: who  wrote the RED book? Nobody") == [1]
+    assert found("who wrote the bed book?") == [] and found("tiny") == []
+    assert found("a long word") == [2] and found("x a long word.") == [2]
+    assert found("extra long word") == [] and found("a long words") == []
+    assert found("a long words, then a long word") == [2]
+
+
 def test_alignment_matches_brute_force():
     rnd = random.Random(6)
     for _ in range(60):

@@ -31,6 +31,29 @@ def test_measures_match_brute_force(spark):
         assert r.kept == (not r.base_failed and 10 * got[2] <= got[0] and 2 * got[3] <= r.n_lines)
 
 
+def test_the_host_decides_borderline_documents(spark):
+    """The same text with many symbols stays on a clean host and goes from a poor one."""
+    rnd = random.Random(5)
+    text = lambda symbols: " ".join(["#"] * symbols + [f"w{i}" for i in range(100 - symbols)])
+    docs = [(h, rnd.choice([14, 30]) if rnd.random() < h / 10 else rnd.choice([0, 5, 9, 10]))
+            for h in range(5) for _ in range(80)]
+    docs += [(h, symbols) for h in range(5) for symbols in (8, 9, 10, 11)]
+    rows = [(i, text(n), f"h{h}", "") for i, (h, n) in enumerate(docs)]
+    got = {r.doc_id: r.kept for r in quality_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    n, bad = Counter(h for h, _ in docs), Counter(h for h, s in docs if s > 10)
+    total, mean = len(docs), sum(bad.values()) / len(docs)
+    # The share of variance between hosts, by analysis of variance of zeros and ones.
+    spread = sum(n[h] * (bad[h] / n[h] - mean) ** 2 for h in n)
+    free = total - sum(v * v for v in n.values()) / total - (len(n) - 1)
+    alike = (spread - (len(n) - 1) * mean * (1 - mean)) / (mean * (1 - mean) * free)
+    prior = 1 / alike - 1
+    rate = {h: (bad[h] + mean * prior) / (n[h] + prior) for h in n}
+    assert got == {i: s / 10 * (1 + rate[h]) <= 1 + mean for i, (h, s) in enumerate(docs)}
+    at = lambda h, s: got[max(i for i, d in enumerate(docs) if d == (h, s))]
+    assert at(0, 11) and not at(4, 10)
+
+
 def test_a_bad_host_takes_its_documents_with_it(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, good, f"host{i % 5}", "") for i in range(200)]

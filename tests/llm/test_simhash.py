@@ -62,5 +62,14 @@ def test_one_document_of_each_group_stays(spark):
             (5, "something else", "z"), (None, "one two three", "n")]
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, fp string"))
     assert kept.columns == ["doc_id", "text", "fp"]
-    assert sorted(r.fp for r in kept.collect()) == ["n", "y", "z"]
+    assert sorted(r.fp for r in kept.collect()) == ["y", "z"]
     assert near_duplicates(spark.createDataFrame([], kept.schema)).count() == 0
+
+
+def test_unique_texts_stay_whatever_their_id(spark):
+    """Copies go, but not the other texts that share their id or have none."""
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "quite another text"), (2, "and a third one"), (None, "no id here"),
+            (None, "nor has this"), (None, "nor has this"), (None, "a b c d")]
+    kept = keep_one_of_each(spark.createDataFrame([(*r, 0, 1) for r in rows], "doc_id long, text string, row int, root int"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "no id here"), (0, "nor has this"), (1, "a b c d"), (2, "and a third one"), (2, "quite another text")]

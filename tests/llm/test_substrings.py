@@ -61,6 +61,19 @@ def test_repeated_rows_and_empty_table(spark):
     assert substrings.drop_repeated_strings(df.limit(0)).count() == 0
 
 
+def test_texts_sharing_an_id_are_documents_of_their_own(spark):
+    rnd = random.Random(13)
+    other = lambda: "".join(rnd.choices("cdefgh", k=300))
+    rows = [(None, "z" * 300), (None, other()), (7, "y" * 300), (7, other()), (7, other()), (8, other())]
+    rows += [(9, rows[3][1][:150] + rows[5][1][100:]), (6, other())]
+    df = spark.createDataFrame([(*r, 0, 1) for r in rows * 2], "doc_id long, text string, place int, hash int")
+    got = substrings.drop_repeated_strings(df).collect()
+    assert len(got) == 2 * len(rows)
+    lost = sorted((r.doc_id or 0, r.n_removed) for r in got)
+    want = [(0, 0), (0, 299), (6, 0), (7, 0), (7, 0), (7, 299), (8, 0), (9, 350)]
+    assert lost == sorted(want * 2)
+
+
 def test_short_periodic_texts(spark):
     rnd = random.Random(9)
     # Made up: texts of short periods that no other text holds.
