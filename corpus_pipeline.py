@@ -29,10 +29,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Nine tenths of the words, shared evenly by language and source as far as they reach."""
-    levels = {"domain": mixing.text_domain(), "language": "lang", "host": "source"}
-    mixed = mixing.mix(docs, levels, mixing.word_count(F.col("text")), total_share=0.9,
-                       weights={"domain": {"prose": 9, "table": 1}})
+    """Nine tenths of the words, three times as many in English as in any other language.
+
+    Within a language sources share evenly; what one lacks goes to the others.
+    """
+    mixed = mixing.mix(docs, {"language": "lang", "host": "source"}, mixing.word_count(F.col("text")),
+                       total_share=0.9, weights={"language": {"en": 3}})
     return mixed.select("doc.*")
 
 
