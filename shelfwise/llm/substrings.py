@@ -24,8 +24,8 @@ from shelfwise.llm.common import saved, text_or_empty
 LENGTH, GRAM = 100, 16
 #: Grams of a window.
 GRAMS = LENGTH - GRAM + 1
-#: Bytes of text scanned at once, bytes of the corpus to a cell, and bytes to a shard.
-BLOCK_BYTES, CELL_BYTES, SHARD_BYTES = 16_000_000, 6_000_000, 4_000_000
+#: Bytes of text scanned at once, bytes of the corpus to a cell, and bytes of a cell's texts to a transform.
+BLOCK_BYTES, CELL_BYTES, SHARD_BYTES = 16_000_000, 6_000_000, 64_000
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -84,17 +84,25 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
             yield doc.as_py(), np.frombuffer(text.as_py().encode(), np.uint8)
 
 
+def _by_cell(keys: np.ndarray, cells: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the positions of its keys, from one sort however many cells there are."""
+    cell = keys % np.uint64(cells)
+    order = np.argsort(cell, kind="stable")
+    cuts = np.flatnonzero(np.diff(cell[order])) + 1
+    for own in np.split(order, cuts) if len(keys) else ():
+        yield int(cell[own[0]]), own
+
+
 def _ship_hashes(cells: int):
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def block() -> pa.RecordBatch:
             keys = np.sort(np.concatenate(held))
-            cell = keys % np.uint64(cells)
-            own = np.unique(cell)
+            dealt = [(cell, keys[own].tobytes()) for cell, own in _by_cell(keys, cells)]
             return pa.RecordBatch.from_arrays([
-                pa.array(own.astype(np.int32)),
-                pa.array([keys[cell == c].tobytes() for c in own], pa.binary())], ["cell", "keys"])
+                pa.array([cell for cell, _ in dealt], pa.int32()),
+                pa.array([own for _, own in dealt], pa.binary())], ["cell", "keys"])
         for _, data in _texts(batches):
             held.append(smallest_hashes(data))
             size += len(data)
@@ -122,9 +130,9 @@ SEGMENTS_DDL = "cell int, docs binary, starts binary, which binary, keys binary,
 def _ship_segments(folder: str, files: dict[int, str], cells: int):
     """Deals the runs with repeated hashes to cells; a block sends each text once."""
     def repeated(keys: np.ndarray) -> np.ndarray:
-        out, cell = np.zeros(len(keys), dtype=bool), keys % np.uint64(cells)
-        for c in np.unique(cell):
-            own, known = np.flatnonzero(cell == c), mapped(folder, files[int(c)], "<u8")
+        out = np.zeros(len(keys), dtype=bool)
+        for cell, own in _by_cell(keys, cells):
+            known = mapped(folder, files[cell], "<u8")
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
                 out[own] = known[at] == keys[own]
