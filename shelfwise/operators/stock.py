@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Reserve types of the reserve feed: seller-fulfilled and warehouse-fulfilled.
@@ -102,3 +104,38 @@ def cover_orders(waiting: DataFrame, available: DataFrame, span: str = "hour") -
     return placed.join(available, F.col(code) == F.col("product_id"), "left").select(
         "order_id", code, "since", place.alias("place"), stock.alias("stock"),
         (place <= stock).alias("covered"))
+
+
+ALPHAS = tuple(k / 10 for k in range(1, 10))
+
+
+def forecast(daily: DataFrame, as_of: dt.date) -> DataFrame:
+    """Expected orders per day of each product code, smoothed from its first day up to ``as_of``.
+
+    ``daily`` has local_vendor_code, date and tasks; days without a row count as zero.
+    The weight of the newest day, ``alpha``, is the one that would have foretold each
+    day from those before it with the least squared error; near ties go to the smallest.
+    """
+    known = daily.where((F.col("date") < F.lit(as_of)) & F.col("local_vendor_code").isNotNull())
+    dated = known.groupBy("local_vendor_code", "date").agg(F.sum("tasks").alias("tasks"))
+    history = dated.groupBy("local_vendor_code").agg(
+        F.min("date").alias("first"), F.map_from_entries(F.collect_list(F.struct("date", "tasks"))).alias("by_day"))
+    days = F.sequence("first", F.date_sub(F.lit(as_of), 1))
+    series = history.select("local_vendor_code", F.transform(days, lambda d: F.coalesce(
+        F.try_element_at("by_day", d), F.lit(0)).cast("double")).alias("series"))
+
+    def fit(alpha: float) -> Column:
+        step = lambda so_far, value: F.struct(
+            (alpha * value + (1 - alpha) * so_far["level"]).alias("level"),
+            (so_far["error"] + F.pow(value - so_far["level"], F.lit(2))).alias("error"))
+        start = F.struct(F.get("series", F.lit(0)).alias("level"), F.lit(0.0).alias("error"))
+        return F.aggregate(F.slice("series", 2, F.size("series")), start, step, lambda end: F.struct(
+            F.lit(alpha).alias("alpha"), end["level"].alias("level"),
+            F.try_divide(end["error"], F.size("series") - 1).alias("error")))
+
+    fits = series.select("local_vendor_code", F.size("series").cast("long").alias("days"),
+                         F.array(*map(fit, ALPHAS)).alias("fits"))
+    least = F.array_min(F.transform("fits", lambda f: f["error"]))
+    good = F.filter("fits", lambda f: f["error"].isNull() | (f["error"] <= least + 1e-9))
+    return fits.withColumn("best", F.get(good, F.lit(0))).select(
+        "local_vendor_code", "days", "best.alpha", "best.error", F.col("best.level").alias("daily_demand"))

@@ -79,6 +79,11 @@ def replenishment_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = dt
     return ops.replenishment(stock_position(spark, tables_dir), ordered, window, cover)
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Expected orders per day of each product code, smoothed from its whole order history."""
+    return ops.forecast(task_ops.daily_orders(read_table(spark, tables_dir, "assembly_tasks")), as_of)
+
+
 def scan_report_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock spreadsheet as named cells (row 1 is the header)."""
     return rp.named_cells(read_table(spark, tables_dir, "stock_report"))

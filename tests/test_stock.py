@@ -1,4 +1,6 @@
 import csv
+import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +141,29 @@ def test_replenishment_rounds_need_up(spark):
     got = {r["product_id"]: (r["days_left"], r["to_order"])
            for r in ops.replenishment(position, ordered, window=28, cover=30).collect()}
     assert got == {"a": (30.0, 0), "b": (0.0, 2), "c": (None, 2), "d": (0.0, 15)}
+
+
+def test_forecast_matches_a_plain_loop(spark):
+    rnd = random.Random(3)
+    start, as_of = dt.date(2025, 7, 1), dt.date(2025, 8, 1)
+    daily = [(code, account, start + dt.timedelta(d), rnd.randint(1, 9))
+             for code in ("wild1", "wild2", None) for account in "ab" for d in range(40) if rnd.random() < 0.6]
+    daily += [("flat", "a", start + dt.timedelta(d), 3) for d in range(31)] + [
+        ("one", "a", as_of - dt.timedelta(1), 5), ("late", "a", as_of, 5)]
+    got = {r.local_vendor_code: tuple(r)[1:] for r in ops.forecast(spark.createDataFrame(
+        daily, "local_vendor_code string, account string, date date, tasks long"), as_of).collect()}
+    assert got.keys() == {"wild1", "wild2", "flat", "one"}
+    assert got["one"] == (1, 0.1, None, 5.0) and got["flat"] == (31, 0.1, 0.0, pytest.approx(3.0))
+    for code in ("wild1", "wild2"):
+        first = min(d for c, _, d, _ in daily if c == code)
+        series = [sum(n for c, _, d, n in daily if c == code and d == first + dt.timedelta(k))
+                  for k in range((as_of - first).days)]
+        fits = []
+        for alpha in (k / 10 for k in range(1, 10)):
+            level, error = series[0], 0
+            for value in series[1:]:
+                error += (value - level) ** 2
+                level = alpha * value + (1 - alpha) * level
+            fits.append((error / (len(series) - 1), alpha, level))
+        error, alpha, level = min(fits)
+        assert got[code] == (len(series), alpha, pytest.approx(error), pytest.approx(level))
