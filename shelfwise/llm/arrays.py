@@ -31,9 +31,19 @@ def write_array(folder: str, name: str, array: np.ndarray) -> str:
     return file
 
 
+def keep_array(folder: str, name: str, array: np.ndarray) -> None:
+    """A file of this very name, which every attempt of the task would fill alike."""
+    store, path = pa.fs.FileSystem.from_uri(f"{folder}/{name}")
+    if store.get_file_info(path).type == pa.fs.FileType.NotFound:
+        store.move(f"{path.rpartition('/')[0]}/{write_array(folder, name, array)}", path)
+
+
 def _map(path: str, dtype: str) -> np.ndarray:
-    """An empty file cannot be mapped and is an empty array."""
-    return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
+    """The file's content, which keeps no file open. An empty file cannot be mapped and is an empty array."""
+    if not os.path.getsize(path):
+        return np.empty(0, dtype)
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), dtype)
 
 
 @cache

@@ -1,33 +1,36 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Tasks count word pairs in blocks and deal them over a grid of shards, by the hash
-of the first word and of the second, so that no frequent word fills a shard. Each
-shard becomes a file of sorted pair hashes and their counts, and word totals are
-summed from the shards into files of sorted word hashes. Scoring tasks map these
-files into memory and look up the pairs of their documents.
+Tasks count n-grams in blocks and deal them over a grid of shards, by the hash of
+the last word and of the words before it, so that no frequent word fills a shard.
+Each shard becomes a table of sorted n-gram hashes, and tells the shards of the next
+shorter n-grams how many words precede and follow them. Scoring tasks map the tables
+into memory and look up the n-grams of their documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrays import array_folder, joined, mapped, write_array
+from shelfwise.llm.arrays import array_folder, keep_array, mapped
 from shelfwise.llm.common import text_or_empty
 
 START, END = np.uint64(1), np.uint64(2)
 #: Tokens counted at once, tokens scored at once, which take more memory each, and
 #: tokens of the corpus to a shard.
-COUNT_TOKENS, SCORE_TOKENS, SHARD_TOKENS = 2_000_000, 250_000, 3_000_000
-#: What is known of a word: its count, how many words it follows, the count of pairs
-#: it starts, and how many of these occur once, twice, and more often.
-FIELDS = ("count", "follows", "total", "once", "twice", "more")
+COUNT_TOKENS, SCORE_TOKENS, SHARD_TOKENS = 1_000_000, 200_000, 1_500_000
+#: What is known of an n-gram: its count, which for all but the longest is how many words
+#: come before it; the sum of the counts of the n-grams that it starts, and how many of
+#: these count one, two, and more; and how often it occurs. The longest have only the first.
+FIELDS = ("count", "total", "once", "twice", "more", "times")
 
 
 def tokens(text: str) -> np.ndarray:
@@ -36,207 +39,219 @@ def tokens(text: str) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh64_intdigest, words), int(END)), np.uint64, len(words) + 1)
 
 
-def _blocks(texts: Iterator[str], tokens_each: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First words, second words and texts' lengths, for whole texts of about ``tokens_each``."""
-    held, size = [], 0
-
-    def block():
-        second = np.concatenate(held)
-        lengths = np.array([len(h) for h in held])
-        first = np.concatenate([[START], second[:-1]])
-        first[np.cumsum(lengths)[:-1]] = START
-        return first, second, lengths
+def _blocks(texts: Iterator[str], order: int, tokens_each: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tokens of whole texts, each after ``order - 1`` starts, and how many each text has."""
+    starts, held, lengths, size = np.full(order - 1, START), [], [], 0
     for text in texts:
-        held.append(tokens(text))
-        size += len(held[-1])
+        own = tokens(text)
+        held += starts, own
+        lengths.append(len(own))
+        size += order - 1 + len(own)
         if size >= tokens_each:
-            yield block()
-            held, size = [], 0
+            yield np.concatenate(held), np.array(lengths)
+            held, lengths, size = [], [], 0
     if held:
-        yield block()
-
-
-def _pair_keys(first: np.ndarray, second: np.ndarray, grid: int) -> np.ndarray:
-    """The pair's shard in the upper 16 bits and 48 bits of its hash."""
-    cell = (first >> np.uint64(32)) % np.uint64(grid) * np.uint64(grid)
-    cell += (second >> np.uint64(32)) % np.uint64(grid)
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(29)))
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    return (cell << np.uint64(48)) | (mixed >> np.uint64(16))
+        yield np.concatenate(held), np.array(lengths)
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, and the sum of each value over equal keys."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
-    return (keys[starts], *(np.add.reduceat(v[order], starts) if len(keys) else v for v in values))
-
+def _ending_at_each(run: np.ndarray, size: int) -> np.ndarray:
+    """The n-gram that ends at each token, a column each; the first ones wrap around."""
+    return np.stack([np.roll(run, back) for back in range(size - 1, -1, -1)])
 
-@dataclass
-class Model:
-    """Where the files lie and the totals that every probability needs."""
-
-    folder: str
-    grid: int
-    parts: int
-    files: dict[tuple[str, int], tuple[str, ...]] = field(default_factory=dict)
-    tokens: int = 0
-    words: int = 0
-    pair_discounts: tuple[float, ...] = ()
-    word_discounts: tuple[float, ...] = ()
-    pairs: int = 0
-    words_left: float = 0.0
 
+def _joint(grams: np.ndarray) -> np.ndarray:
+    """One hash for each column; a single word is its own."""
+    out = grams[0]
+    for word in grams[1:]:
+        out = (out * np.uint64(0x9E3779B97F4A7C15)) ^ word
+        out = (out ^ (out >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        out ^= out >> np.uint64(31)
+    return out
 
-def _discounts(times: np.ndarray) -> tuple[float, ...]:
-    """Modified Kneser-Ney discounts for counts 0 to 3 and more, from how many occur 1 to 4 times.
 
-    Where a count does not occur, the usual 0.5, 1 and 1.5 stand in.
-    """
-    n = [0, *map(int, times)]
-    if not all(n[1:]):
-        return 0.0, 0.5, 1.0, 1.5
-    y = n[1] / (n[1] + 2 * n[2])
-    return (0.0, *(min(float(k), max(0.0, k - (k + 1) * y * n[k + 1] / n[k])) for k in (1, 2, 3)))
+def _shards(grams: np.ndarray, grid: int) -> np.ndarray:
+    if len(grams) == 1:
+        return (grams[0] % np.uint64(grid * grid)).astype(np.int64)
+    before, last = (x >> np.uint64(32) for x in (_joint(grams[:-1]), grams[-1]))
+    return (before % np.uint64(grid) * np.uint64(grid) + last % np.uint64(grid)).astype(np.int64)
 
 
-def _write_table(folder: str, name: str, keys: np.ndarray, values: np.ndarray) -> tuple[str, str, str]:
-    """The files of the keys and of their values, and the values' type, the smallest that fits."""
-    values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-    return write_array(folder, name, keys), write_array(folder, f"{name}-values", values), values.dtype.str
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value of a sorted array, and where its run starts and ends."""
+    found, starts = np.unique(values, return_index=True)
+    return zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(values)])
 
 
-def _count_blocks(grid: int):
+def _summed(grams: np.ndarray, fields: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams' hashes in order, the n-grams, and the sums of their fields."""
+    keys = _joint(grams)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    sums = np.stack([np.add.reduceat(f[order], starts) for f in fields]) if len(keys) else fields
+    return keys[starts], grams[:, order[starts]], sums
+
+
+#: N-grams on their way to a shard: their distinct words, the places of these in the n-grams,
+#: and the fields. A finished shard sends its totals instead, under a number below zero.
+ROWS = pa.schema([("shard", pa.int64()), ("words", pa.binary()), ("grams", pa.binary()), ("fields", pa.binary()),
+                  ("size", pa.int32()), ("totals", pa.list_(pa.int64()))])
+ROWS_DDL = "shard long, words binary, grams binary, fields binary, size int, totals array<long>"
+
+
+def _dealt(grams: np.ndarray, fields: np.ndarray, grid: int) -> Iterator[dict]:
+    """The n-grams, one row for each shard."""
+    shards = _shards(grams, grid)
+    order = np.argsort(shards, kind="stable")
+    for shard, start, end in _runs(shards[order]):
+        own = order[start:end]
+        words, place = np.unique(grams[:, own], return_inverse=True)
+        parts = words, place.astype(np.uint32), fields[:, own]
+        yield {"shard": shard, **{n: zstandard.compress(np.ascontiguousarray(p).tobytes())
+                                  for n, p in zip(("words", "grams", "fields"), parts)}}
+
+
+def _received(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and fields of rows that :func:`_dealt` made."""
+    grams, fields = [], []
+    for row in zip(*(table[n] for n in ("words", "grams", "fields"))):
+        words, place, values = (np.frombuffer(zstandard.decompress(x.as_py()), t)
+                                for x, t in zip(row, ("u8", "u4", "i8")))
+        grams.append(words[place].reshape(size, -1))
+        fields.append(values.reshape(-1, grams[-1].shape[1]))
+    return np.concatenate(grams, axis=1), np.concatenate(fields, axis=1)
+
+
+def _count_blocks(order: int, grid: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first, second, _ in _blocks((t.as_py() for b in batches for t in b.column(0)), COUNT_TOKENS):
-            keys, at, times = np.unique(_pair_keys(first, second, grid), return_index=True, return_counts=True)
-            first, second = first[at], second[at]
-            order = np.lexsort((first, keys >> np.uint64(48)))
-            first, second, times = first[order], second[order], times[order].astype("<u4")
-            cells, starts = np.unique(keys[order] >> np.uint64(48), return_index=True)
-            cuts = list(zip(starts, [*starts[1:], len(order)]))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(cells.astype(np.int32)),
-                *(pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (first, second, times))],
-                ["cell", "first", "second", "times"])
+        for run, _ in _blocks((t.as_py() for b in batches for t in b.column(0)), order, COUNT_TOKENS):
+            grams = _ending_at_each(run, order)[:, run != START]
+            _, at, times = np.unique(_joint(grams), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pylist([*_dealt(grams[:, at], times[None], grid)], ROWS)
     return count
 
 
-def _merge_pairs(folder: str, grid: int, parts: int):
-    """Writes a shard's pairs and gives what they say about words, by part of the words."""
+def _merge(folder: str, size: int, grid: int):
+    """Writes a shard of the n-grams of one size, and gives its totals and what it says of shorter ones."""
     def merge(table: pa.Table) -> pa.Table:
-        first, second = joined(table["first"], "<u8"), joined(table["second"], "<u8")
-        keys, at = np.unique(_pair_keys(first, second, grid), return_index=True)
-        _, times = _summed(_pair_keys(first, second, grid), joined(table["times"], "<u4").astype(np.int64))
-        first, second = first[at], second[at]
-        cell = table["cell"][0].as_py()
-        files = _write_table(folder, "pairs", keys, times)
-        rare = np.array([(times == k).sum() for k in (1, 2, 3, 4)])
-        one, none = np.ones_like(times), np.zeros_like(times)
-        stats = _summed(np.concatenate([second, first]), *(np.concatenate(x) for x in (
-            (times, none), (one, none), (none, times), (none, times == 1), (none, times == 2), (none, times > 2))))
-        part = stats[0] % np.uint64(parts)
-        rows = [{"part": int(p), "cell": None, "files": None, "rare": None,
-                 "words": stats[0][part == p].tobytes(),
-                 "fields": np.stack([x[part == p] for x in stats[1:]]).astype("<u4").tobytes()}
-                for p in np.unique(part)]
-        rows.append({"part": -1 - cell, "cell": cell, "files": files, "rare": [*map(int, rare), len(keys), 0],
-                     "words": None, "fields": None})
-        return pa.Table.from_pylist(rows, PAIR_STATS)
+        shard = table["shard"][0].as_py()
+        if shard < 0:
+            return table
+        keys, grams, fields = _summed(*_received(table, size))
+        _write_table(folder, f"{size}-{shard}", keys, fields if size == 1 else fields[:5])
+        ends = fields[0] > 0  # others only start n-grams: those of starts alone
+        grams, count, times = grams[:, ends], fields[0, ends], fields[-1, ends]
+        kinds = [int((count == k).sum()) for k in (1, 2, 3, 4)]
+        rows = [{"shard": -1 - shard, "size": size,
+                 "totals": [*kinds, len(count), int(count.sum()), int(times.sum())]}]
+        if size > 1:
+            one, none = np.ones_like(count), np.zeros_like(count)
+            without_first = one, none, none, none, none, times
+            without_last = none, count, count == 1, count == 2, count > 2, none
+            _, shorter, said = _summed(np.concatenate([grams[1:], grams[:-1]], axis=1),
+                                       np.concatenate([np.stack(without_first), np.stack(without_last)], axis=1))
+            rows += _dealt(shorter, said, grid)
+        return pa.Table.from_pylist(rows, ROWS)
     return merge
 
 
-PAIR_STATS = pa.schema([("part", pa.int32()), ("cell", pa.int32()), ("files", pa.list_(pa.string())),
-                        ("rare", pa.list_(pa.int64())), ("words", pa.binary()), ("fields", pa.binary())])
-PAIR_STATS_DDL = "part int, cell int, files array<string>, rare array<long>, words binary, fields binary"
-FILES = pa.schema([("part", pa.int32()), ("files", pa.list_(pa.string())), ("rare", pa.list_(pa.int64()))])
+def _write_table(folder: str, name: str, keys: np.ndarray, fields: np.ndarray) -> None:
+    """The keys, the distinct combinations of fields, and which of these each key has."""
+    _, at, which = np.unique(_joint(fields.astype(np.uint64)), return_index=True, return_inverse=True)
+    keep_array(folder, f"{name}-keys", keys)
+    keep_array(folder, f"{name}-which", which.astype(np.min_scalar_type(len(at))))
+    keep_array(folder, f"{name}-fields", fields[:, at].astype(np.int64))
 
 
-def _merge_words(folder: str):
-    """Writes one part of the words; the shards' own rows pass through."""
-    def merge(table: pa.Table) -> pa.Table:
-        part = table["part"][0].as_py()
-        if part < 0:
-            return table.select(FILES.names).cast(FILES)
-        values = np.concatenate([np.frombuffer(x.as_py(), "<u4").reshape(len(FIELDS), -1)
-                                 for x in table["fields"]], axis=1).astype(np.int64)
-        words, *sums = _summed(joined(table["words"], "<u8"), *values)
-        known = sums[0] > 0  # all but the start
-        rare = [int((sums[1] == k).sum()) for k in (1, 2, 3, 4)]
-        return pa.Table.from_pylist([{
-            "part": part, "files": _write_table(folder, "words", words, np.stack(sums, axis=1)),
-            "rare": [*rare, int(known.sum()), int(sums[0].sum())]}], FILES)
-    return merge
+@cache
+def _table(folder: str, name: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    fields = mapped(folder, f"{name}-fields", "i8").reshape(width, -1)
+    kind = np.min_scalar_type(fields.shape[1]).str
+    return mapped(folder, f"{name}-keys", "u8"), mapped(folder, f"{name}-which", kind), fields
 
 
-def train(texts: DataFrame) -> Model:
-    """A model of the only column of ``texts``, in a new folder below the checkpoint folder."""
-    letters = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
-    grid = 1 + int((letters / 6 / SHARD_TOKENS) ** 0.5)
-    folder = array_folder(texts.sparkSession, "ngram-model")
-    model = Model(folder, grid, parts=grid * grid)
-    pairs = texts.mapInArrow(_count_blocks(grid), "cell int, first binary, second binary, times binary")
-    stats = pairs.groupBy("cell").applyInArrow(_merge_pairs(folder, grid, model.parts), PAIR_STATS_DDL)
-    written = stats.groupBy("part").applyInArrow(
-        _merge_words(folder), "part int, files array<string>, rare array<long>").collect()
-    pair_rare, word_rare = np.zeros(6, dtype=np.int64), np.zeros(6, dtype=np.int64)
-    for row in written:
-        kind = ("pairs", -1 - row.part) if row.part < 0 else ("words", row.part)
-        model.files[kind] = tuple(row.files)
-        (pair_rare if row.part < 0 else word_rare)[:] += row.rare
-    model.pairs, model.words, model.tokens = int(pair_rare[4]), int(word_rare[4]), int(word_rare[5])
-    model.pair_discounts, model.word_discounts = _discounts(pair_rare[:4]), _discounts(word_rare[:4])
-    d = model.word_discounts
-    model.words_left = (d[1] * word_rare[0] + d[2] * word_rare[1]
-                        + d[3] * (model.words - word_rare[0] - word_rare[1])) / max(1, model.pairs)
-    return model
-
-
-def _found(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.searchsorted(sorted_keys, wanted)
-    at[at == len(sorted_keys)] = 0
-    return at, sorted_keys[at] == wanted
-
-
-def _word_fields(model: Model, words: np.ndarray) -> np.ndarray:
-    out, part = np.zeros((len(words), len(FIELDS)), dtype=np.int64), words % np.uint64(model.parts)
-    for p in np.unique(part):
-        if files := model.files.get(("words", int(p))):
-            own = np.flatnonzero(part == p)
-            at, hit = _found(mapped(model.folder, files[0], "<u8"), words[own])
-            fields = mapped(model.folder, files[1], files[2]).reshape(-1, len(FIELDS))
-            out[own[hit]] = fields[at[hit]]
-    return out
+@dataclass(frozen=True)
+class Model:
+    """Where the tables lie and, by size of n-gram, the totals that every probability needs.
 
+    These are how many n-grams count 1, 2, 3 and 4, how many there are, the sum of their
+    counts and how often they occur.
+    """
 
-def _pair_counts(model: Model, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    keys = _pair_keys(first, second, model.grid)
-    order = np.argsort(keys)
-    keys, times = keys[order], np.zeros(len(keys), dtype=np.int64)
-    cells, starts = np.unique(keys >> np.uint64(48), return_index=True)
-    for cell, a, b in zip(cells, starts, [*starts[1:], len(keys)]):
-        if files := model.files.get(("pairs", int(cell))):
-            at, hit = _found(mapped(model.folder, files[0], "<u8"), keys[a:b])
-            times[a:b][hit] = mapped(model.folder, files[1], files[2])[at[hit]]
-    out = np.empty_like(times)
-    out[order] = times
-    return out
+    folder: str
+    order: int
+    grid: int
+    totals: dict[int, tuple[int, ...]]
+
+    @property
+    def words(self) -> int:
+        return self.totals[1][4]
 
+    @property
+    def tokens(self) -> int:
+        return self.totals[1][6]
 
-def probabilities(model: Model, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair's probability of the second word after the first, and the second's count."""
-    distinct, place = np.unique(np.concatenate([first, second]), return_inverse=True)
-    fields = _word_fields(model, distinct)
-    before, after = fields[place[:len(first)]].T, fields[place[len(first):]].T
-    d, e = np.array(model.word_discounts), np.array(model.pair_discounts)
-    follows, total, times = after[1], np.maximum(1, before[2]), _pair_counts(model, first, second)
-    alone = (follows - d[np.minimum(3, follows)]) / max(1, model.pairs)
-    alone += (model.words_left if model.pairs else 1.0) / (model.words + 1)
-    left = np.where(before[2] > 0, (e[1] * before[3] + e[2] * before[4] + e[3] * before[5]) / total, 1.0)
-    return (times - e[np.minimum(3, times)]) / total + left * alone, after[0]
+    def discounts(self, size: int) -> np.ndarray:
+        """What modified Kneser-Ney smoothing takes from counts 0 to 3 and more.
+
+        Where one of the counts 1 to 4 does not occur, the usual 0.5, 1 and 1.5 stand in.
+        """
+        n = (0, *self.totals[size][:4])
+        if not all(n[1:]):
+            return np.array([0.0, 0.5, 1.0, 1.5])
+        y = n[1] / (n[1] + 2 * n[2])
+        return np.array([0.0, *(min(float(k), max(0.0, k - (k + 1) * y * n[k + 1] / n[k])) for k in (1, 2, 3))])
+
+
+def train(texts: DataFrame, order: int = 3) -> Model:
+    """A model of the only column of ``texts``, in a new folder below the checkpoint folder.
+
+    ``order`` is the number of words in the longest n-grams, two or more.
+    """
+    letters = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    grid = 1 + int((letters / 6 / SHARD_TOKENS) ** 0.5)
+    folder = array_folder(texts.sparkSession, "ngram-model")
+    rows = texts.mapInArrow(_count_blocks(order, grid), ROWS_DDL)
+    for size in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInArrow(_merge(folder, size, grid), ROWS_DDL)
+    sums = rows.groupBy("size").agg(*(F.sum(F.col("totals")[i]) for i in range(7))).collect()
+    return Model(folder, order, grid, {size: (0,) * 7 for size in range(1, order + 1)} | {s[0]: tuple(s[1:]) for s in sums})
+
+
+def _fields(model: Model, grams: np.ndarray) -> np.ndarray:
+    """The fields of each n-gram, zeros for unknown ones."""
+    size = len(grams)
+    width = 1 if size == model.order else 6 if size == 1 else 5
+    keys, at, place = np.unique(_joint(grams), return_index=True, return_inverse=True)
+    out = np.zeros((width, len(keys)), dtype=np.int64)
+    if model.totals[size][4]:
+        shards = _shards(grams[:, at], model.grid)
+        order = np.argsort(shards, kind="stable")
+        for shard, start, end in _runs(shards[order]):
+            own = order[start:end]
+            known, which, fields = _table(model.folder, f"{size}-{shard}", width)
+            if len(known):
+                near = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
+                hit = known[near] == keys[own]
+                out[:, own[hit]] = fields[:, which[near[hit]]]
+    return out[:, place]
+
+
+def probabilities(model: Model, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of every token of ``run`` but the starts, after those before it, and how often it occurs."""
+    chance = 1 / (model.words + 1)
+    for size in range(1, model.order + 1):
+        found = _fields(model, _ending_at_each(run, size))
+        if size == 1:
+            n, times = model.totals[1], found[5]
+            total, *few = n[5], n[0], n[1], n[4] - n[0] - n[1]
+        else:
+            total, *few = np.roll(before, 1, axis=1)[1:5]
+        taken = model.discounts(size)
+        left = np.where(total > 0, sum(d * x for d, x in zip(taken[1:], few)) / np.maximum(1, total), 1.0)
+        chance = (found[0] - taken[np.minimum(3, found[0])]) / np.maximum(1, total) + left * chance
+        before = found
+    return chance[run != START], times[run != START]
 
 
 SCORE = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
@@ -250,8 +265,8 @@ def scores(model: Model, text: Column) -> Column:
     @F.arrow_udf(SCORE)
     def score(texts: pa.Array) -> pa.Array:
         columns = [[], [], [], []]
-        for first, second, lengths in _blocks((t.as_py() for t in texts), SCORE_TOKENS):
-            chance, count = probabilities(model, first, second)
+        for run, lengths in _blocks((t.as_py() for t in texts), model.order, SCORE_TOKENS):
+            chance, count = probabilities(model, run)
             plain = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             starts = np.cumsum(lengths) - lengths
             for out, x in zip(columns, (lengths, *(np.add.reduceat(v, starts) for v in (
@@ -269,7 +284,7 @@ def held_out(doc_id: Column, parts: int = 10) -> Column:
     return F.pmod(F.crc32(F.encode(digits, "UTF-8")), F.lit(parts)) == 0
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """One row per document: doc_id, held_out, train_tokens and the counts and scores.
 
     The model learns from the documents that are not held out; with none of them
@@ -277,7 +292,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     are not read.
     """
     marked = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
-    model = train(marked.where("NOT held_out").select(text_or_empty().alias("text")))
+    model = train(marked.where("NOT held_out").select(text_or_empty().alias("text")), order)
     return marked.select("doc_id", "held_out", F.lit(model.tokens).cast("long").alias("train_tokens"),
                          scores(model, F.col("text")).alias("s")).select(
         "doc_id", "held_out", "s.n_tokens", "s.n_known", "train_tokens", "s.base_score", "s.score")

@@ -83,7 +83,7 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's log10 probability under a bigram model of nine tenths of them."""
+    """Every document's log10 probability under a trigram model of nine tenths of them."""
     return ngram.score_documents(_table(spark, tables_dir, "documents"))
 
 

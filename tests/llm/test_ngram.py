@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -25,38 +26,43 @@ def discounts(counts):
     return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
 
 
-def plain_model(train):
-    pairs, count = Counter(), Counter()
+def plain_model(train, order):
+    """How often each word occurs, and the probability of a word after ``order - 1`` others."""
+    words, counts = Counter(), {order: Counter()}
     for text in train:
         w = split(text)
-        count.update(w)
-        pairs.update(zip(["<s>", *w], w))
-    follows, after = Counter(b for _, b in pairs), defaultdict(dict)
-    for (a, b), c in pairs.items():
-        after[a][b] = c
-    d, e = discounts(follows.values()), discounts(pairs.values())
+        words.update(w)
+        padded = ["<s>"] * (order - 1) + w
+        counts[order].update(tuple(padded[i:i + order]) for i in range(len(w)))
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
+    taken = {size: discounts(found.values()) for size, found in counts.items()}
+    after = defaultdict(list)
+    for found in counts.values():
+        for gram, c in found.items():
+            after[gram[:-1]].append(c)
 
-    def chance(a, b):
-        rest = sum(d[min(3, c)] for c in follows.values()) / len(pairs)
-        alone = (follows[b] - d[min(3, follows[b])]) / len(pairs) + rest / (len(count) + 1)
-        if a not in after:
-            return alone
-        total, c = sum(after[a].values()), after[a].get(b, 0)
-        left = sum(e[min(3, x)] for x in after[a].values()) / total
-        return (c - e[min(3, c)]) / total + left * alone
-    return count, chance
+    def chance(before, word):
+        shorter = chance(before[1:], word) if before else 1 / (len(words) + 1)
+        if before not in after:
+            return shorter
+        d, c = taken[len(before) + 1], counts[len(before) + 1][*before, word]
+        left = sum(d[min(3, x)] for x in after[before])
+        return (c - d[min(3, c)] + left * shorter) / sum(after[before])
+    return words, chance
 
 
-def test_scores_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_brute_force(spark, monkeypatch, order):
     monkeypatch.setattr(ngram, "SHARD_TOKENS", 300)  # several shards
     rnd = random.Random(8)
     vocabulary = [f"wö{i}" for i in range(60)]
     texts = [" ".join(rnd.choices(vocabulary, [1 / (i + 1) for i in range(60)], k=rnd.randint(0, 40))).title()
              for _ in range(200)] + [None, "", "\x0b new  words \x85", "the same " * 30000]
     df = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
-    got = {r.doc_id: r for r in ngram.score_documents(df).collect()}
+    got = {r.doc_id: r for r in ngram.score_documents(df, order).collect()}
     out = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 10 == 0}
-    count, chance = plain_model([t for i, t in enumerate(texts) if i not in out])
+    count, chance = plain_model([t for i, t in enumerate(texts) if i not in out], order)
     n = sum(count.values())
     assert len(got) == len(texts) and {i for i, r in got.items() if r.held_out} == out
     for i, r in got.items():
@@ -65,16 +71,18 @@ def test_scores_match_brute_force(spark, monkeypatch):
         assert r.base_score == pytest.approx(
             sum(math.log10((count[x] + 0.1) / (n + 0.1 * (len(count) + 1))) for x in w))
         if len(w) < 1000:
-            assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["<s>", *w], w)))
+            padded = ["<s>"] * (order - 1) + w
+            assert r.score == pytest.approx(sum(
+                math.log10(chance(tuple(padded[i:i + order - 1]), word)) for i, word in enumerate(w)))
 
 
 def test_probabilities_add_up_to_one(spark):
     texts = ["a b a c", "b b a", "c a b d e", "a b", "e e e a"]
     model = ngram.train(spark.createDataFrame([(t,) for t in texts], "text string"))
-    words = np.unique(np.concatenate([ngram.tokens("a b c d e unknown")]))
-    for first in [ngram.START, *words]:
-        chance, _ = ngram.probabilities(model, np.full(len(words), first), words)
-        assert chance.sum() == pytest.approx(1)
+    words = np.unique(ngram.tokens("a b c d e unknown"))
+    for before in product([ngram.START, *words], repeat=2):
+        chance = [ngram.probabilities(model, np.array([*before, w]))[0][-1] for w in words]
+        assert sum(chance) == pytest.approx(1)
 
 
 def test_empty_tables(spark):
