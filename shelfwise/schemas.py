@@ -66,6 +66,9 @@ class TableSpec:
     never replace newer values.  ``ties`` settles differing rows of one key in one
     load: they ``fail`` it, or the ``first`` by account and the landing places in
     ``order`` wins, or the ``greatest`` by column order.
+
+    ``span`` is for tables whose first key is a number that grows with time: each
+    load is then stored by ranges of so many numbers, which are compacted apart.
     """
 
     name: str
@@ -74,6 +77,7 @@ class TableSpec:
     version: str | None = None
     ties: str = "fail"
     order: tuple = ()
+    span: int | None = None
 
     @property
     def names(self) -> list[str]:
@@ -108,6 +112,7 @@ STATUS_MODEL = TableSpec(
     version="load_batch",
     ties="first",
     order=("load_page", "load_pos"),
+    span=10_000_000,
 )
 
 SUPPLIES_DATA = TableSpec(

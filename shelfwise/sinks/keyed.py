@@ -6,6 +6,10 @@ once its marker is set; readers take every marked load of the newest generation
 and keep the newest row per key. An interrupted load is therefore never read and
 blocks nothing, and a repeated one changes nothing. ``compact`` starts a
 generation that holds each key once. There is a single writer per table.
+
+Tables whose keys grow with time keep each load in folders by key range. Their
+compaction reads and rewrites only the ranges that several loads hold, as a load
+that replaces the earlier ones in these ranges.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ import logging
 import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import keyed
@@ -26,7 +31,11 @@ log = logging.getLogger(__name__)
 # Declared column types a keyed table may use.
 ALLOWED_TYPES = ("smallint", "int", "bigint", "boolean", "date", "timestamp",
                  "timestamp_ntz", "string")
-LOADED = "_LOADED"  # the marker; Spark skips files whose name starts with an underscore
+# The markers of a load and of one that replaces earlier ones in its key ranges; Spark skips
+# files whose name starts with an underscore.
+LOADED, MERGED = "_LOADED", "_MERGED"
+RANGE = "key_range"
+MOST_LOADS = 16  # of one key range, before an upsert compacts it
 _DECIMAL = re.compile(r"^decimal\(\d+,\d+\)$")
 
 
@@ -89,33 +98,56 @@ class TableStore:
         paths = [status.getPath().toString() for status in fs.globStatus(pattern) or []]
         return [(int(re.search(rf"/{re.escape(name)}/v(\d+)", path)[1]), path) for path in paths]
 
-    def loads(self, name: str) -> list[str]:
-        """Folders of the finished loads that make up the table now."""
-        marked = self._generations(name, f"/*/{LOADED}")
+    def _finished(self, name: str) -> dict[str, str]:
+        """Folder and marker of the finished loads of the newest generation, oldest first."""
+        marked = self._generations(name, f"/*/{{{LOADED},{MERGED}}}")
         newest = max((number for number, _ in marked), default=None)
-        return sorted(path.rpartition("/")[0] for number, path in marked if number == newest)
+        return dict(sorted(path.rsplit("/", 1) for number, path in marked if number == newest))
+
+    def loads(self, name: str) -> list[str]:
+        """Folders of the finished loads of the newest generation."""
+        return list(self._finished(name))
+
+    def ranges(self, name: str) -> dict[str, list[str]]:
+        """The folders that make up the table now, by key range; a table without ranges is one."""
+        finished, found = self._finished(name), {}
+        stored = sorted(path.rsplit("/", 1) for _, path in self._generations(name, f"/*/{RANGE}=*"))
+        split = {load for load, _ in stored}
+        for load, part in stored + [[load, ""] for load in finished if load not in split]:
+            if load in finished:
+                earlier = [] if finished[load] == MERGED else found.get(part, [])
+                found[part] = [*earlier, f"{load}/{part}".rstrip("/")]
+        return found
 
     def read(self, name: str) -> DataFrame | None:
         """The rows of all finished loads; None before the first one."""
-        found = self.loads(name)
+        found = [path for paths in self.ranges(name).values() for path in paths]
         return self.spark.read.parquet(*found) if found else None
 
-    def _write(self, name: str, generation: int, df: DataFrame,
-               check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        target = f"{self.root}/{name}/v{generation:06d}/{uuid.uuid4().hex}"
-        df.write.parquet(target)
-        written = self.spark.read.parquet(target)
+    def _write(self, name: str, generation: int, df: DataFrame, check: Callable[[DataFrame], None] | None = None,
+               key_range: Column | None = None, marker: str = LOADED) -> DataFrame:
+        """Load folders are numbered, so that their names sort by age."""
+        taken = [int(path.rpartition("/")[2].partition("-")[0]) for _, path in self._generations(name, "/*-*")]
+        load = f"{max(taken, default=0) + 1:09d}-{uuid.uuid4().hex}"
+        target = f"{self.root}/{name}/v{generation:06d}/{load}"
+        if key_range is None:
+            df.write.parquet(target)
+        else:
+            df.withColumn(RANGE, key_range).hint("rebalance", RANGE).write.partitionBy(RANGE).parquet(target)
+            if not self._generations(name, f"/{load}/{RANGE}=*"):  # no rows: the columns must still be readable
+                self.spark.createDataFrame([], df.schema).write.mode("append").parquet(target)
+        written = self.spark.read.parquet(target).drop(RANGE)
         if check:
             check(written)
-        marker, fs = self._fs(f"{target}/{LOADED}")
-        fs.create(marker).close()
+        path, fs = self._fs(f"{target}/{marker}")
+        fs.create(path).close()
         return written
 
-    def add(self, name: str, df: DataFrame,
-            check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def add(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None,
+            key_range: Column | None = None, marker: str = LOADED) -> DataFrame:
         """Add one load; ``check`` sees its written rows before they count."""
-        marked = self._generations(name, f"/*/{LOADED}")
-        return self._write(name, max((number for number, _ in marked), default=1), df, check)
+        marked = self._generations(name, f"/*/{{{LOADED},{MERGED}}}")
+        return self._write(name, max((number for number, _ in marked), default=1), df, check, key_range, marker)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table: readers see ``df`` alone once it is written."""
@@ -123,6 +155,10 @@ class TableStore:
         return self._write(name, taken + 1, df)
 
 
+def _key_range(spec: TableSpec) -> Column | None:
+    return F.floor(F.col(spec.keys[0]) / spec.span) if spec.span else None
+
+
 def newest_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key, from its newest load; ``spec.ties`` settles rows of one load."""
     if spec.ties == "first":
@@ -148,12 +184,24 @@ def upsert(store: TableStore, spec: TableSpec, rows: DataFrame) -> None:
         newest_rows(same.unionByName(new), spec).write.format("noop").mode("overwrite").save()
 
     new = newest_rows(conform(rows, spec, keep=(spec.version, *spec.order)), spec)
-    store.add(spec.name, new, no_clash if stored is not None and spec.ties == "fail" else None)
+    store.add(spec.name, new, no_clash if stored is not None and spec.ties == "fail" else None, _key_range(spec))
+    if spec.span:
+        compact(store, spec, MOST_LOADS)
 
 
-def compact(store: TableStore, spec: TableSpec) -> None:
-    """Rewrite the table with one row per key, so that reads stop merging its loads."""
-    store.write(spec.name, newest_rows(store.read(spec.name), spec))
+def compact(store: TableStore, spec: TableSpec, most: int = 1) -> None:
+    """Rewrite what more than ``most`` loads hold with one row per key, so that reads stop merging it.
+
+    This is the whole table, or only the key ranges concerned where the table has some.
+    """
+    crowded = [path for paths in store.ranges(spec.name).values() if len(paths) > most for path in paths]
+    if not crowded:
+        return
+    rows = newest_rows(store.spark.read.parquet(*crowded), spec)
+    if spec.span:
+        store.add(spec.name, rows, key_range=_key_range(spec), marker=MERGED)
+    else:
+        store.write(spec.name, rows)
 
 
 def append(store: TableStore, spec: TableSpec, rows: DataFrame) -> DataFrame:
@@ -169,8 +217,11 @@ def refresh(store: TableStore, name: str, query: DataFrame) -> DataFrame:
 
 def current(store: TableStore, spec: TableSpec) -> DataFrame:
     """The newest row of every key with the declared columns only."""
-    loads = store.loads(spec.name)
-    if not loads:
+    ranges = store.ranges(spec.name).values()
+    if not ranges:
         raise FileNotFoundError(f"table {spec.name} has no finished load under {store.root}")
-    rows = store.spark.read.parquet(*loads)
-    return (newest_rows(rows, spec) if len(loads) > 1 else rows).select(*spec.names)
+    single, several = ([path for paths in ranges if (len(paths) > 1) == more for path in paths] for more in (False, True))
+    parts = [store.spark.read.parquet(*single)] if single else []
+    if several:
+        parts.append(newest_rows(store.spark.read.parquet(*several), spec))
+    return reduce(DataFrame.unionByName, parts).select(*spec.names)

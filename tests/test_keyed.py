@@ -65,6 +65,38 @@ def test_load_writes_only_its_rows_and_compaction_keeps_the_newest(spark):
     assert sorted(map(tuple, current(store, SPEC).collect())) == before
 
 
+def test_compaction_reads_and_writes_only_key_ranges_that_loads_share(spark):
+    spec = TableSpec("t", (Column("k", "bigint"), Column("v", "string")), keys=("k",),
+                     version="load_batch", ties="greatest", span=10)
+    rows = lambda *found: spark.createDataFrame(found, "k bigint, v string, load_batch bigint")
+    store = TableStore(spark, run_folder(spark, "keyed-ranges"))
+    upsert(store, spec, rows())
+    assert current(store, spec).collect() == []
+    upsert(store, spec, rows((None, "n", 1), *((i, "x", 1) for i in range(100))))
+    before = store.ranges("t")
+    upsert(store, spec, rows((95, "y", 2), (None, "m", 2), (94, "old", 0)))
+    want = {(None, "m"), (95, "y")} | {(i, "x") for i in range(100) if i != 95}
+    assert set(map(tuple, current(store, spec).collect())) == want
+    compact(store, spec)
+    after = store.ranges("t")
+    assert {part for part in after if after[part] != before[part]} == {
+        "key_range=9", "key_range=__HIVE_DEFAULT_PARTITION__"}
+    assert all(len(paths) == 1 for paths in after.values())
+    assert spark.read.parquet(store.loads("t")[-1]).count() == 11
+    assert sorted(map(tuple, current(store, spec).collect()), key=str) == sorted(want, key=str)
+
+
+def test_crowded_key_range_is_compacted_by_the_next_load(spark, monkeypatch):
+    monkeypatch.setattr("shelfwise.sinks.keyed.MOST_LOADS", 2)
+    spec = TableSpec("t", (Column("k", "bigint"), Column("v", "string")), keys=("k",),
+                     version="load_batch", ties="greatest", span=10)
+    store = TableStore(spark, run_folder(spark, "keyed-crowded"))
+    for batch in range(5):
+        upsert(store, spec, spark.createDataFrame([(3, str(batch), batch)], "k bigint, v string, load_batch bigint"))
+        assert len(store.ranges("t")["key_range=0"]) <= 2
+        assert [tuple(r) for r in current(store, spec).collect()] == [(3, str(batch))]
+
+
 def test_row_differing_from_a_stored_one_of_its_batch_fails_and_changes_nothing(spark):
     store = TableStore(spark, run_folder(spark, "keyed-clash"))
     upsert(store, SPEC, _rows(spark, [("a", "x", 1), (None, "n", 1)]))
