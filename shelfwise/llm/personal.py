@@ -1,9 +1,11 @@
 """Personal data in documents: exact patterns, and spans learned from weak labels.
 
 E-mail and IP addresses, payment cards and phone numbers follow fixed patterns.
-Long words with digits may be private too: access keys, account numbers. A pattern,
-a list of cue words and the characters around the word each vote on them. The
-votes' counts over all documents give each voter's reliability by
+Long words with digits may be private too, such as access keys, and so may shorter
+ones and groups of digits after a name such as "passport". Patterns, a gazetteer of
+field names and the characters before the value each vote on them. The gazetteer
+holds common names and those that the documents themselves assign private values to.
+The votes' counts over all documents give each voter's reliability by
 expectation-maximisation, and the agreed labels train the classifier that decides.
 """
 
@@ -22,11 +24,21 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Words of nine letters and digits or more, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{9,}+"
-#: Words that announce private values.
-CUES = ("account", "apikey", "auth", "iban", "id", "key", "passport", "password", "pin", "secret",
-        "ssn", "tax", "token", "user")
-VOTERS = ("pattern", "cue", "context")
+LONG = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{9,}+"
+#: What may be private only after a field name: spaced account numbers, groups of digits,
+#: groups joined by hyphens, and words of four letters and digits or more.
+NAMED = (r"(?=[A-Za-z]{0,7}[0-9])(?:[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+         r"|[0-9]{2,6}(?: [0-9]{2,6}){2,5}(?![A-Za-z0-9])"
+         r"|[A-Za-z0-9]{2,}+(?:-[A-Za-z0-9]{2,}+)++|[A-Za-z0-9]{4,}+)")
+#: Forms that hardly anything but private values has.
+PRIVATE_FORMS = (r"^([0-9]{9,19}|[0-9a-f]{24,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,8}"
+                 r"|[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){2,7}( ?[A-Z0-9]{1,3})?)$")
+#: Common names of private values.
+FIELD_NAMES = ("account", "apikey", "auth", "iban", "id", "key", "passport", "password", "pin", "secret",
+               "ssn", "tax", "token", "user")
+#: A name and the value that a document assigns to it.
+ASSIGNED = r"""(?<![A-Za-z])[A-Za-z]{2,20}+["']?[ \t]?[:=][ \t]?["']?[A-Za-z0-9]{4,}+"""
+VOTERS = ("pattern", "name", "context")
 
 
 def _digits(text: Column) -> Column:
@@ -83,19 +95,40 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def candidates(text: Column) -> Column:
-    """Words that may be private, with the votes on them and the shape of their characters."""
+def field_names(texts: DataFrame, least: int = 5, most: int = 200) -> list[str]:
+    """The gazetteer: common names of private values, and those that the corpus shows.
+
+    These are the words to which the documents' column ``text`` assigns ``least`` or more
+    different values of a private form, and no more values of other forms. Only the
+    ``most`` frequent ones count, as every task gets the list.
+    """
+    pairs = texts.where(F.col("text").rlike("[:=]")).select(
+        F.explode(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0))).alias("pair"))
+    values = pairs.select(F.lower(F.regexp_extract("pair", "^[A-Za-z]+", 0)).alias("name"),
+                          F.regexp_extract("pair", "[A-Za-z0-9]+$", 0).alias("value")).distinct()
+    private = F.count_if(F.col("value").rlike(PRIVATE_FORMS))
+    found = (values.groupBy("name").agg(private.alias("private"), F.count(F.lit(1)).alias("all"))
+             .where((F.col("private") >= least) & (2 * F.col("private") >= F.col("all")))
+             .orderBy(F.desc("private"), "name").limit(most))
+    return sorted({*FIELD_NAMES, *(r["name"] for r in found.collect())})
+
+
+def candidates(text: Column, names: list[str]) -> Column:
+    """Values that may be private, with the votes on them and the shape of their characters."""
+    announced = rf"(?i:(?<![a-z])(?:{'|'.join(names)})[^a-z0-9]{{1,5}}(?:(?:number|no|is)[^a-z0-9]{{1,3}})?)"
+
     def judged(m: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(F.lit(1), m["start"] - 23), F.least(F.lit(24), m["start"])))
-        word = m["match"]
-        shape = (F.when(word.rlike("^[0-9]+$"), "digits").when(word.rlike("^[0-9a-f]+$"), "hex").otherwise("mixed"))
+        before = F.substring(text, F.greatest(F.lit(1), m["start"] - 39), F.least(F.lit(40), m["start"]))
+        value = m["match"]
+        shape = (F.when(value.rlike("[ -]"), "groups").when(value.rlike("^[0-9]+$"), "digits")
+                 .when(value.rlike("^[0-9a-f]+$"), "hex").otherwise("mixed"))
         return F.struct(
             m["start"].alias("start"), m["end"].alias("end"),
-            word.rlike("^([0-9]{9,19}|[0-9a-f]{24,})$").alias("pattern"),
-            before.rlike(rf"(^|[^a-z])({'|'.join(CUES)})[^a-z0-9]{{0,5}}$").alias("cue"),
+            value.rlike(PRIVATE_FORMS).alias("pattern"),
+            before.rlike(announced + "$").alias("name"),
             before.rlike(r"""[=:] ?["']?$""").alias("context"),
-            F.concat_ws("-", shape, F.least(F.lit(5), F.floor(F.length(word) / 8)).cast("string")).alias("shape"))
-    return F.transform(matches(text, CANDIDATE), judged)
+            F.concat_ws("-", shape, F.least(F.lit(5), F.floor(F.length(value) / 8)).cast("string")).alias("shape"))
+    return F.transform(matches(text, rf"(?<![A-Za-z0-9])(?:(?=[A-Za-z]{{0,7}}[0-9])(?<={announced}){NAMED}|{LONG})"), judged)
 
 
 def reliabilities(votes: dict[tuple[bool, ...], int], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
@@ -123,7 +156,7 @@ def private_given(vote: tuple[bool, ...], share: float, rates: list[tuple[float,
 def _classifier(found: DataFrame):
     """Naive Bayes over votes and shape, from the labels that the voters agree on.
 
-    Only counts of vote patterns and shapes reach the driver: 8 x 18 rows at most.
+    Only counts of vote patterns and shapes reach the driver: 8 x 24 rows at most.
     """
     rows = (found.select(F.explode("candidates").alias("c")).select("c.*")
             .groupBy(*VOTERS, "shape").count().collect())
@@ -159,8 +192,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and never touch a base span. Null text is empty; repeated rows get the same
     result each; other columns are not read.
     """
-    found = saved(docs.select("doc_id", text_or_empty().alias("text")).select(
-        "doc_id", base_spans(F.col("text")).alias("base"), candidates(F.col("text")).alias("candidates")), "personal")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    found = saved(texts.select("doc_id", base_spans(F.col("text")).alias("base"), candidates(
+        F.col("text"), field_names(texts)).alias("candidates")), "personal")
     private = _classifier(found)
     apart = lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     return found.select("doc_id", "base", F.transform(

@@ -1,7 +1,7 @@
 import random
 import re
 
-from shelfwise.llm.personal import personal_data
+from shelfwise.llm.personal import FIELD_NAMES, field_names, personal_data
 
 
 def luhn(digits):
@@ -43,3 +43,29 @@ def test_voters_agree_on_keys(spark):
            for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: [("private", 15, 55)] if i % 4 == 0 else [] for i, _ in rows}
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_and_grouped_values_after_their_names(spark):
+    rnd = random.Random(5)
+    digits = lambda n: "".join(rnd.choices("0123456789", k=n))
+    # Made-up private values after their names, and ordinary numbers.
+    private = [lambda: ("my SSN is ", f"{digits(3)}-{digits(2)}-{digits(4)}"),
+               lambda: ("IBAN: ", f"DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}"),
+               lambda: ("passport number ", f"C{digits(7)}"),
+               lambda: ("badge = ", digits(12)), lambda: ("a new badge ", digits(12))]
+    ordinary = [lambda: f"in room {digits(4)} of", lambda: f"on 2024-05-{digits(2)} at", lambda: f"a Model{digits(4)}Xyz for",
+                lambda: f"total: {digits(5)} units"]
+    rows, want = [], {}
+    for i in range(400):
+        text = f"é {rnd.choice(ordinary)()} "
+        want[i] = []
+        if i % 2:
+            before, value = rnd.choice(private)()
+            start = len(text + before)
+            text, want[i] = f"{text}{before}{value} then", [("private", start, start + len(value))]
+        rows.append((i, text))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(field_names(docs)) == {*FIELD_NAMES, "badge"}
+    got = {r.doc_id: [tuple(s) for s in r.learned] for r in personal_data(docs).collect()}
+    wrong = [(text, got[i], want[i]) for i, text in rows if got[i] != want[i]]
+    assert not wrong, wrong[:5]
