@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.llm.common import WORD, running_total, saved, text_or_empty
 
@@ -65,11 +66,13 @@ def mix(docs: DataFrame, levels: dict[str, str | Column], tokens: str | Column,
 
     The mix holds ``total_share`` of the tokens there are, less at most one document
     a leaf; a document comes once per epoch it is chosen in, ``max_epochs`` at most.
-    A null level value is an empty one, and null tokens are none.
+    A null level value is an empty one, and null tokens are none. Rows that share a
+    ``doc_id`` are drawn in the order of a hash of their plain columns.
     """
     names = list(levels)
+    plain = [f.name for f in docs.schema if isinstance(f.dataType, (T.StringType, T.NumericType, T.BooleanType))]
     rows = docs.select(
-        F.struct("*").alias("doc"), F.coalesce(_column(tokens), F.lit(0)).cast("long").alias("n_tokens"),
+        F.struct("*").alias("doc"), F.xxhash64(*plain).alias("_row"), F.coalesce(_column(tokens), F.lit(0)).cast("long").alias("n_tokens"),
         *(F.coalesce(_column(c).cast("string"), F.lit("")).alias(n) for n, c in levels.items()))
     leaves = saved(rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
                    .withColumn("capacity", F.col("tokens") * max_epochs), "mix-leaves")
@@ -80,7 +83,7 @@ def mix(docs: DataFrame, levels: dict[str, str | Column], tokens: str | Column,
         "rest", F.col("budget") - F.col("whole") * F.col("tokens")).select(*names, "whole", "rest"), "mix-plan")
     drawn = rows.join(plan, names).withColumn(
         "_order", F.xxhash64(F.lit(seed), F.col("whole"), F.col("doc.doc_id")))
-    drawn = running_total(drawn, names, ["_order"], F.col("n_tokens"), "_before")
+    drawn = running_total(drawn, names, ["_order", "_row"], F.col("n_tokens"), "_before")
     partial = (F.col("_before") + F.col("n_tokens") <= F.col("rest")) & (F.col("whole") < max_epochs)
     epochs = F.sequence(F.lit(0), F.col("whole") + F.when(partial, 1).otherwise(0))
     chosen = F.slice(epochs, 1, F.size(epochs) - 1)

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -26,6 +27,42 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
                                  ("b", "x", "1"): 10, ("b", "x", "2"): 10})
 
 
+def filled(leaves, total, weights, depth=0):
+    """Budgets by repeatedly giving full children what they hold and sharing out the rest."""
+    if depth == len(LEVELS):
+        return {leaf: total for leaf in leaves}
+    children = defaultdict(dict)
+    for leaf, capacity in leaves.items():
+        children[leaf[depth]][leaf] = capacity
+    weight = {c: weights.get(list(LEVELS)[depth], {}).get(c, 1) for c in children}
+    budget, still = {}, set(children)
+    while still:
+        level = (total - sum(budget.values())) / sum(weight[c] for c in still)
+        full = {c for c in still if sum(children[c].values()) <= weight[c] * level}
+        budget |= {c: sum(children[c].values()) if full else weight[c] * level for c in full or still}
+        still -= full or still
+    return {leaf: b for c in children for leaf, b in filled(children[c], budget[c], weights, depth + 1).items()}
+
+
+def test_budgets_match_brute_force(spark):
+    rnd = random.Random(2)
+    for _ in range(4):
+        leaves = {(rnd.choice("abc"), rnd.choice("xyz"), str(rnd.randrange(4))): rnd.randrange(1, 500) for _ in range(25)}
+        weights = {"domain": {"a": 3, "b": 0.5}, "lang": {"x": rnd.randint(1, 5)}, "source": {"2": 4}}
+        total = rnd.uniform(0.1, 0.9) * sum(leaves.values())
+        got = budgets(spark, [(*leaf, capacity) for leaf, capacity in leaves.items()], total, weights)
+        assert got == pytest.approx(filled(leaves, total, weights))
+
+
+def test_texts_that_share_an_id_are_drawn_in_a_fixed_order(spark):
+    rows = [(7, "d", "x", "s", 1, f"text {i}") for i in range(200)]
+    found = []
+    for parts in (1, 7):
+        df = spark.createDataFrame(rows, "doc_id long, domain string, lang string, source string, n long, text string")
+        found.append(sorted(r.text for r in mix(df.repartition(parts), LEVELS, "n", 0.5).select("doc.text").collect()))
+    assert len(found[0]) == 100 and found[0] == found[1]
+
+
 def test_prefixes_of_seeded_epochs(spark):
     # Made up: one source holds most rows; null levels, null and zero counts, a repeated row.
     rows = [(i, "d", "x", "big" if i % 5 else "small", 1 + i % 9) for i in range(1000)]

@@ -1,7 +1,11 @@
+import math
+import random
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from shelfwise.llm.sharding import assign_shards, shard_of, shard_tree
 
@@ -45,5 +49,31 @@ def test_a_changed_weight_moves_rows_only_with_its_subtree(spark):
     assert share[1] > 2 * share[0]
 
 
+def descend(tree, key):
+    """The shard by plain draws at each level."""
+    total = lambda node: sum(map(total, node.values())) if isinstance(node, dict) else node
+    for level in ("region", "rack", "shard"):
+        def draw(child):
+            bits = 42
+            for part in (struct.pack("<q", key), level.encode(), struct.pack("<i", child)):
+                bits = xxhash.xxh64_intdigest(part, bits)
+            return -math.log(((bits >> 11) + 0.5) / 2**53) / total(tree[child])
+        child = min((c for c in tree if total(tree[c])), key=draw)
+        tree = tree[child]
+    return child
+
+
+def test_shards_match_brute_force(spark):
+    rnd = random.Random(4)
+    tree = shard_tree(23, founded=20)
+    for region in tree.values():
+        for rack in region.values():
+            rack.update({shard: rnd.choice([0.0, 0.5, 1.0, 3.0]) for shard in rack})
+    tree[1][2][8] = 1.0
+    df = spark.range(-1000, 1000)
+    got = df.select("id", shard_of(tree, df.id).alias("shard")).collect()
+    assert [r.shard for r in got] == [descend(tree, r.id) for r in got]
+
+
 def test_empty_table(spark):
     assert assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
