@@ -56,6 +56,18 @@ def test_header_changes_match_brute_force(spark, sf_small):
     assert landed.where("distance = 0").count() > 0
 
 
+def test_header_changes_match_each_form_once(spark, sf_small):
+    plan = acts.act_header_changes(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    matching = [line for line in plan.splitlines() if "levenshtein" in line]
+    assert len(matching) == 1 and "Filter" not in matching[0]
+
+
+def test_sheets_of_unknown_categories_have_no_header_changes(spark):
+    df = spark.createDataFrame([("other", "d", dt.date(2025, 8, 1), ["x"])],
+                               "category string, document string, landed_on date, headers array<string>")
+    assert ops.header_changes(df).count() == 0
+
+
 def plain_fields(text):
     kind = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     try:
