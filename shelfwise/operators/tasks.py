@@ -19,11 +19,18 @@ def tasks_with_status(tasks: DataFrame, statuses: DataFrame) -> DataFrame:
     """Left join of task rows to status rows of the same batch, account and id.
 
     Several status answers for one task fan out; tasks without one keep NULL
-    statuses.  The join hashes on all three keys, so a large account or a
-    best-selling product does not concentrate rows in one task.
+    statuses.  The few answers of each id are gathered first and the join hashes
+    on the id alone: a large account or a best-selling product does not
+    concentrate rows in one task, and states can be resolved per id without
+    shuffling the wide task rows again.
     """
-    s = statuses.select("batch", "account", "id", "supplier_status", "wb_status")
-    return tasks.join(s, ["batch", "account", "id"], "left")
+    at = ("batch", "account")
+    answers = statuses.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.collect_list(F.struct(*at, "supplier_status", "wb_status")).alias("_answers"))
+    own = F.filter("_answers", lambda a: (a["batch"] == F.col("batch")) & (a["account"] == F.col("account")))
+    rest = [c for c in tasks.columns if c not in (*at, "id")]
+    return tasks.join(answers, "id", "left").select(*at, "id", *rest, F.explode_outer(own).alias("_answer")).select(
+        *at, "id", *rest, "_answer.supplier_status", "_answer.wb_status")
 
 
 def drop_missing_status(df: DataFrame) -> DataFrame:

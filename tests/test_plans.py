@@ -1,6 +1,10 @@
 import pytest
 
+from shelfwise.operators import tasks as task_ops
 from shelfwise.plans import acts, orders, stock, supplies, tasks
+from shelfwise.schemas import STATUS_MODEL
+from shelfwise.sinks.keyed import newest_rows
+from shelfwise.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -30,3 +34,24 @@ def test_flagship_scans_are_pruned(spark, sf_small):
 def test_open_orders_use_no_window(spark, sf_small):
     for job in (orders.latest_status, orders.new_orders_by_vendor, orders.open_order_age):
         assert "Window" not in _plan(job(spark, sf_small))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as for feeds too large to broadcast."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def _model_rows(spark, tables_dir, filtered):
+    joined = task_ops.tasks_with_status(read_table(spark, tables_dir, "assembly_tasks"),
+                                        read_table(spark, tables_dir, "task_statuses"))
+    if filtered:
+        joined = task_ops.drop_cancelled_waiting(task_ops.drop_missing_status(joined))
+    return newest_rows(task_ops.status_model_rows(joined, filtered), STATUS_MODEL)
+
+
+def test_unfiltered_state_history_shuffles_each_feed_once(spark, sf_small, no_broadcast):
+    assert _plan(_model_rows(spark, sf_small, False)).count("Exchange hashpartitioning") == 2
