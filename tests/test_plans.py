@@ -55,3 +55,7 @@ def _model_rows(spark, tables_dir, filtered):
 
 def test_unfiltered_state_history_shuffles_each_feed_once(spark, sf_small, no_broadcast):
     assert _plan(_model_rows(spark, sf_small, False)).count("Exchange hashpartitioning") == 2
+
+
+def test_filtered_state_history_shuffles_each_feed_once(spark, sf_small, no_broadcast):
+    assert _plan(_model_rows(spark, sf_small, True)).count("Exchange hashpartitioning") == 2
