@@ -106,4 +106,10 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
                    "simhash")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = _grouped(prints, max_bits).groupBy("root").agg(F.min(order)["row"].alias("row"))
-    return rows.join(saved(first.select("row"), "firsts"), "row", "left_semi").select("doc.*")
+    # One bit a row: small enough to be sent to the documents, so that their texts are not shuffled.
+    bits = saved(first.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("firsts")), "firsts")
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("firsts", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.withColumn("bucket", F.bitmap_bucket_number("row")).join(bits, "bucket").where(
+        F.getbit(byte, (place % 8).cast("int")) == 1).select("doc.*")

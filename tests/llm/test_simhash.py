@@ -73,3 +73,15 @@ def test_unique_texts_stay_whatever_their_id(spark):
     kept = keep_one_of_each(spark.createDataFrame([(*r, 0, 1) for r in rows], "doc_id long, text string, row int, root int"))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
         (0, "no id here"), (0, "nor has this"), (1, "a b c d"), (2, "and a third one"), (2, "quite another text")]
+
+
+def test_texts_are_not_shuffled_to_pick_the_kept_ones(spark):
+    """The documents' ids together exceed what may be broadcast, one bit for each does not."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat_ws(' ', sha2(string(id), 0), sha2(string(-id), 0)) AS text")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")
+        plan = keep_one_of_each(docs.repartition(4))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
