@@ -22,14 +22,15 @@ def tasks_with_status(tasks: DataFrame, statuses: DataFrame) -> DataFrame:
     statuses.  The few answers of each id are gathered first and the join hashes
     on the id alone: a large account or a best-selling product does not
     concentrate rows in one task, and states can be resolved per id without
-    shuffling the wide task rows again.
+    shuffling the wide task rows again.  They are not sorted for the join either,
+    which would spill them: the narrow answers are the side that is hashed.
     """
     at = ("batch", "account")
     answers = statuses.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.collect_list(F.struct(*at, "supplier_status", "wb_status")).alias("_answers"))
     own = F.filter("_answers", lambda a: (a["batch"] == F.col("batch")) & (a["account"] == F.col("account")))
     rest = [c for c in tasks.columns if c not in (*at, "id")]
-    return tasks.join(answers, "id", "left").select(*at, "id", *rest, F.explode_outer(own).alias("_answer")).select(
+    return tasks.join(answers.hint("shuffle_hash"), "id", "left").select(*at, "id", *rest, F.explode_outer(own).alias("_answer")).select(
         *at, "id", *rest, "_answer.supplier_status", "_answer.wb_status")
 
 

@@ -59,3 +59,9 @@ def test_unfiltered_state_history_shuffles_each_feed_once(spark, sf_small, no_br
 
 def test_filtered_state_history_shuffles_each_feed_once(spark, sf_small, no_broadcast):
     assert _plan(_model_rows(spark, sf_small, True)).count("Exchange hashpartitioning") == 2
+
+
+def test_wide_task_rows_are_not_sorted_for_the_join(spark, sf_small, no_broadcast):
+    plan = _plan(task_ops.tasks_with_status(read_table(spark, sf_small, "assembly_tasks"),
+                                            read_table(spark, sf_small, "task_statuses")))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan and "SortMergeJoin" not in plan
