@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -85,6 +86,24 @@ def test_probabilities_add_up_to_one(spark):
         assert sum(chance) == pytest.approx(1)
 
 
+def test_ngrams_that_occur_once_take_no_disk(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr(ngram, "array_folder", lambda *a, make=ngram.array_folder: folders.append(make(*a)) or folders[-1])
+    rnd = random.Random(3)
+    texts = [(i, " ".join(f"w{rnd.randrange(3000)}" for _ in range(50))) for i in range(2000)]
+    ngram.score_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    files = Path(folders[0].removeprefix("file:")).iterdir()
+    assert sum(f.stat().st_size for f in files) < 5 * 2000 * 51
+
+
+def test_unknown_words_of_empty_shards(spark, monkeypatch):
+    monkeypatch.setattr(ngram, "SHARD_TOKENS", 10)  # more shards than words
+    out = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 10 == 0)
+    texts = [(i, "a b" if i != out else " ".join(f"new{k}" for k in range(100))) for i in range(100)]
+    got = {r.doc_id: r for r in ngram.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert (got[out].n_tokens, got[out].n_known) == (101, 1) and math.isfinite(got[out].score)
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert ngram.score_documents(df).count() == 0
